@@ -150,9 +150,12 @@ def loss_and_gradients(layers: list[Layer], x: np.ndarray, y: np.ndarray,
         yv = y.astype(np.float64)
         m = logits.max(axis=1, keepdims=True)
         lse = (m + np.log(np.exp(logits - m).sum(axis=1, keepdims=True)))[:, 0]
-        loss = float(np.mean(lse - (logits * yv).sum(axis=1)))
+        # Cross-entropy against the one-hot target: sum_c y_c (lse - z_c); an
+        # all-zero target (a label outside the classes) adds nothing.
+        weight = yv.sum(axis=1)
+        loss = float(np.mean(lse * weight - (logits * yv).sum(axis=1)))
         probs = softmax(logits)
-        delta = (probs - yv) / n
+        delta = (probs * weight[:, None] - yv) / n
     grads: list[tuple[np.ndarray, np.ndarray]] = [None] * len(layers)  # type: ignore[list-item]
     for k in range(len(layers) - 1, -1, -1):
         a_prev = acts[k]

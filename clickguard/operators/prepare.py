@@ -163,14 +163,18 @@ def clamp(x: Column, lo: float, hi: float) -> Column:
 def standardise(values: Column, scaler: ScalerModel, clip: float | None = None) -> Column:
     """``(x_i - mean_i) / scale_i``, optionally clamped to ``[-clip, clip]``.
 
-    The statistics become literals, so the expression is code-generated
-    with no lookup or join.
+    The statistics are literal arrays folded into one ``transform``
+    lambda, so the expression stays small however wide the vector is and
+    needs no lookup or join.
     """
-    out = []
-    for i, (m, s) in enumerate(zip(scaler.mean, scaler.scale)):
-        z = (values[i] - F.lit(m)) / F.lit(s)
-        out.append(clamp(z, -clip, clip) if clip is not None else z)
-    return F.when(values.isNotNull(), F.array(*out))
+    means = F.array(*[F.lit(float(m)) for m in scaler.mean])
+    scales = F.array(*[F.lit(float(x)) for x in scaler.scale])
+
+    def one(x: Column, i: Column) -> Column:
+        z = (x - means[i]) / scales[i]
+        return clamp(z, -clip, clip) if clip is not None else z
+
+    return F.transform(values, one)
 
 
 def clip_values(values: Column, lo: float = -CLIP_LIMIT, hi: float = CLIP_LIMIT) -> Column:

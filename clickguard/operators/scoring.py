@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from clickguard.config import FEATURE_DIM
 from clickguard.functions.features import features_well_formed, parse_values, values_finite
 from clickguard.operators.network import NetworkModel, forward, spam_probability
+from clickguard.session import ship_package
 
 SCORE_FIELDS = {
     "logits": T.ArrayType(T.DoubleType()),
@@ -55,6 +56,7 @@ def score(df: DataFrame, model: NetworkModel, features_col: str = "features",
     non-null arrays of the model's input width; filter them first.
     """
     spark = df.sparkSession
+    ship_package(spark)
     handle, is_broadcast = _ship(spark, model)
     cut = model.threshold if threshold is None else threshold
     dim = model.input_dim
@@ -132,6 +134,7 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
 
     from clickguard.functions.features import good_features_pattern
 
+    ship_package(spark)
     handle, is_broadcast = _ship(spark, model)
     dim = model.input_dim
     pattern = good_features_pattern(dim)

@@ -3,12 +3,13 @@
 Jobs that cut lineage or keep state (training saves, staged topics, stream
 checkpoints) write below the folder named by ``spark.checkpoint.dir``, which
 on a cluster is shared storage visible to every executor.  The helpers here
-read that setting from the session; they never fall back to a machine-local
-folder.
+read that setting from the session; only a ``local[...]`` session without
+the setting gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,13 +45,16 @@ def build_session(app_name: str = "clickguard", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: state must live on storage every
-    executor sees, so there is no silent local default.
+    On a cluster a missing setting is an error: state must live on storage
+    every executor sees, so there is no machine-local default there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc_dir = spark.sparkContext.getCheckpointDir()
-        root = sc_dir
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own
+        # temporary folder is visible to every task it runs.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickguard-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
@@ -111,3 +115,33 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created earlier in the same run."""
     fs, jpath = _fs_and_path(spark, path)
     fs.delete(jpath, True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per context.
+
+    Jobs that run Python on executors (Arrow-batched scoring, training,
+    the SQL scorer) pickle references to this package's functions; the
+    package is zipped and added with ``addPyFile`` so executors on any
+    cluster can import it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zip_path = os.path.join(tempfile.mkdtemp(prefix="clickguard-pkg-"), "clickguard.zip")
+    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zip_path)
+    _SHIPPED.add(key)
