@@ -13,6 +13,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,8 +131,6 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
     null or malformed feature string instead of failing.  It is an
     Arrow-batched pandas UDF, so each call handles a whole batch.
     """
-    import pandas as pd
-
     from clickguard.functions.features import good_features_pattern
 
     ship_package(spark)
@@ -143,7 +142,7 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
     def scorer(uuid: pd.Series, features: pd.Series) -> pd.Series:
         m: NetworkModel = handle.value if is_broadcast else handle
         out = pd.Series([None] * len(features), dtype=object)
-        ok = features.str.fullmatch(pattern).fillna(False).astype(bool).to_numpy()
+        ok = features.str.fullmatch(pattern).eq(True).to_numpy()
         if ok.any():
             # Empty tokens read as 0, then all strings parse in one NumPy call.
             filled = features[ok].str.replace(r"(^| )(?= |$)", r"\g<1>0", regex=True)
