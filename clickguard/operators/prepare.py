@@ -123,23 +123,18 @@ def scaler_stats(df: DataFrame, values_col: str = "values",
                  dim: int = FEATURE_DIM) -> DataFrame:
     """One row per feature: feature_index, n, mean, scale.
 
-    A single aggregate over all positions: each task keeps partial sums
-    for 2 x ``dim`` moments, so only ``dim``-sized state crosses the shuffle.
-    A constant feature gets scale 1.
+    Each row is exploded to (position, value) pairs and aggregated per
+    position.  The explode and the partial aggregate run in one code-
+    generated stage, so only ``dim`` partial rows per task cross the
+    shuffle.  A constant feature gets scale 1.
     """
-    v = F.col(values_col)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(dim):
-        aggs.append(F.avg(v[i]).alias(f"m{i}"))
-        aggs.append(F.stddev_pop(v[i]).alias(f"s{i}"))
-    one_row = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(i).alias("feature_index"),
-                 F.col("n").cast("bigint").alias("n"),
-                 F.col(f"m{i}").alias("mean"),
-                 F.when(F.col(f"s{i}") == 0, F.lit(1.0)).otherwise(F.col(f"s{i}")).alias("scale"))
-        for i in range(dim)])
-    return one_row.select(F.inline(rows))
+    pairs = df.select(F.posexplode(F.col(values_col)).alias("feature_index", "x"))
+    stats = pairs.groupBy("feature_index").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd"))
+    return stats.select(
+        F.col("feature_index").cast("int").alias("feature_index"),
+        F.col("n").cast("bigint").alias("n"), "mean",
+        F.when(F.col("sd") == 0, F.lit(1.0)).otherwise(F.col("sd")).alias("scale"))
 
 
 def collect_scaler(stats: DataFrame) -> ScalerModel:
