@@ -43,32 +43,61 @@ def split_tokens(features: Column, dim: int = FEATURE_DIM) -> Column:
     return F.coalesce(F.concat(pieces, pad), nulls)
 
 
+# Characters a good feature string may contain.  Within them Spark's
+# string-to-double cast accepts exactly the decimal grammar above, so a
+# character check, a token count and the cast together decide validity.
+FEATURE_CHARSET = r"^[-+0-9eE. ]*$"
+
+
 def features_well_formed(features: Column, dim: int = FEATURE_DIM) -> Column:
     """True when the string has exactly ``dim`` syntactically numeric tokens.
 
-    Null input gives false.  Finiteness is checked after parsing, see
-    :func:`values_finite`.
+    Uses the full token grammar; :func:`parse_checked` is the cheaper
+    equivalent used on hot paths.  Null input gives false.
     """
     return F.coalesce(features.rlike(good_features_pattern(dim)), F.lit(False))
 
 
 def parse_values(features: Column) -> Column:
-    """Parse a well-formed feature string to ``array<double>``.
+    """Parse a feature string to ``array<double>``, empty tokens read as 0.
 
-    Empty tokens read as 0.  Rows that are not well formed give null
-    rather than failing, so callers filter with :func:`features_well_formed`.
+    Tokens that do not parse give null elements rather than failures.
     """
     # Put a 0 in every empty token: at the start, between two spaces, at the end.
     filled = F.regexp_replace(features, r"(?<=^| )(?= |$)", "0")
     return F.split(filled, " ").try_cast("array<double>")
 
 
+def parse_checked(features: Column, dim: int = FEATURE_DIM) -> Column:
+    """The ``dim`` parsed values of a good feature string, else null.
+
+    Good means: exactly ``dim`` space-separated tokens, each empty (read as
+    0) or a finite ASCII decimal number.  The parse runs once per row: the
+    finiteness check binds the parsed array through a one-element
+    ``transform`` instead of repeating the expression.
+    """
+    spaces = F.length(features) - F.length(F.replace(features, F.lit(" "), F.lit("")))
+    shaped = features.rlike(FEATURE_CHARSET) & (spaces == dim - 1)
+    inf = F.lit(float("inf"))
+    parsed = F.when(shaped, parse_values(features))
+    return F.transform(
+        F.array(parsed),
+        lambda x: F.when(~F.exists(x, lambda v: v.isNull() | (F.abs(v) == inf)), x))[0]
+
+
+def present(value: Column) -> Column:
+    """Zero or one element: explode it to keep rows where ``value`` is not null.
+
+    Exploding evaluates ``value`` once, where a filter on it would be
+    pushed below the projection and evaluated a second time.
+    """
+    return F.explode(F.filter(F.array(value), lambda a: a.isNotNull()))
+
+
 def values_finite(values: Column) -> Column:
     """False when parsing overflowed (for example ``1e400``) or failed."""
     inf = F.lit(float("inf"))
-    return (values.isNotNull()
-            & ~F.array_contains(values, inf)
-            & ~F.array_contains(values, -inf))
+    return F.coalesce(~F.exists(values, lambda v: v.isNull() | (F.abs(v) == inf)), F.lit(False))
 
 
 def valid_label(label: Column) -> Column:
@@ -76,8 +105,7 @@ def valid_label(label: Column) -> Column:
     return F.coalesce(label.isin(0, 1), F.lit(False))
 
 
-def feature_problem(features: Column, values: Column, dim: int = FEATURE_DIM) -> Column:
-    """Why a feature string is unusable, or null when it is fine."""
+def feature_problem(features: Column, parsed: Column) -> Column:
+    """Why a feature string is unusable, or null when ``parsed`` holds its values."""
     return (F.when(features.isNull(), F.lit("missing_features"))
-            .when(~features_well_formed(features, dim), F.lit("bad_features"))
-            .when(~values_finite(values), F.lit("bad_features")))
+            .when(parsed.isNull(), F.lit("bad_features")))

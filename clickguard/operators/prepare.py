@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard.config import CLIP_LIMIT, FEATURE_DIM, SPLIT_SEED
-from clickguard.functions.features import (
-    feature_problem, features_well_formed, parse_values, split_tokens, valid_label,
-    values_finite)
+from clickguard.functions.features import feature_problem, parse_checked, present, split_tokens, valid_label
 from clickguard.functions.splits import assign_split
 
 ON_BAD = ("fail", "drop")
@@ -55,8 +53,8 @@ def with_parsed_features(df: DataFrame, dim: int = FEATURE_DIM,
                          out_col: str = "values") -> DataFrame:
     """Add ``out_col`` (array<double>) and ``feature_problem`` (null when good)."""
     raw = F.col(features_col)
-    parsed = df.withColumn(out_col, F.when(features_well_formed(raw, dim), parse_values(raw)))
-    return parsed.withColumn("feature_problem", feature_problem(raw, F.col(out_col), dim))
+    parsed = df.withColumn(out_col, parse_checked(raw, dim))
+    return parsed.withColumn("feature_problem", feature_problem(raw, F.col(out_col)))
 
 
 def parse_features(df: DataFrame, dim: int = FEATURE_DIM, on_bad: str = "fail",
@@ -67,17 +65,15 @@ def parse_features(df: DataFrame, dim: int = FEATURE_DIM, on_bad: str = "fail",
     rows out.
     """
     _check_on_bad(on_bad)
-    parsed = with_parsed_features(df, dim, features_col, "_values")
-    bad = F.col("feature_problem").isNotNull()
-    if on_bad == "drop":
-        parsed = parsed.where(~bad)
-        values = F.col("_values")
-    else:
-        values = fail_if(bad, F.concat(F.lit("bad feature string: "),
-                                       F.coalesce(F.col(features_col), F.lit("<null>"))),
-                         F.col("_values"))
     cols = [c for c in df.columns if c != features_col]
-    return parsed.select(*cols, values.alias(features_col))
+    values = parse_checked(F.col(features_col), dim)
+    if on_bad == "drop":
+        return df.select(*cols, present(values).alias(features_col))
+    parsed = df.select(*cols, F.col(features_col).alias("_raw"), values.alias("_values"))
+    checked = fail_if(F.col("_values").isNull(),
+                      F.concat(F.lit("bad feature string: "), F.coalesce(F.col("_raw"), F.lit("<null>"))),
+                      F.col("_values"))
+    return parsed.select(*cols, checked.alias(features_col))
 
 
 def usable_examples(visits: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
@@ -244,37 +240,49 @@ EXAMPLE_SCHEMA = T.StructType([
 
 def shallow_examples(annotated: DataFrame, scaler: ScalerModel,
                      clip: float | None = CLIP_LIMIT) -> DataFrame:
-    """Usable rows standardised with the training statistics and clamped."""
-    usable = annotated.where(F.col("reason").isNull())
-    return usable.select("uuid", "split", "label",
-                         standardise(F.col("values"), scaler, clip).alias("features"))
+    """Usable rows standardised with the training statistics and clamped.
 
+    Rows are filtered on the label only; rows without parsed values drop
+    out of the explode, so the parse is never re-evaluated by a filter.
+    """
+    labelled = annotated.where(valid_label(F.col("label")))
+    return labelled.select("uuid", "split", "label",
+                           present(standardise(F.col("values"), scaler, clip)).alias("features"))
 
-def deep_examples(visits: DataFrame, dim: int = FEATURE_DIM, on_bad: str = "drop") -> tuple[DataFrame, DataFrame]:
-    """Unscaled examples with defaults for missing fields, plus rejected rows.
 
-    Missing features become ``dim`` zeros and a missing label 0.  Returns
-    ``(examples, quarantine)``; under ``on_bad='fail'`` any bad row fails
-    the job when the examples are computed.
+def deep_annotated(visits: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
+    """Visits with defaults for missing fields, parsed ``values`` and ``feature_problem``.
+
+    Missing features become ``dim`` zeros and a missing label 0.
     """
-    _check_on_bad(on_bad)
     zeros = " ".join(["0"] * dim)
     filled = visits.select(
         "uuid",
         F.coalesce(F.col("label"), F.lit(0)).alias("label"),
         F.coalesce(F.col("features"), F.lit(zeros)).alias("features"))
-    parsed = with_parsed_features(filled, dim)
-    bad = F.col("feature_problem").isNotNull()
-    quarantine = parsed.where(bad).select("uuid", "features", F.col("feature_problem").alias("reason"))
+    return with_parsed_features(filled, dim)
+
+
+def deep_examples(visits: DataFrame, dim: int = FEATURE_DIM, on_bad: str = "drop",
+                  annotated: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Unscaled examples with defaults for missing fields, plus rejected rows.
+
+    Returns ``(examples, quarantine)``; under ``on_bad='fail'`` any bad row
+    fails the job when the examples are computed.  ``annotated`` may pass a
+    materialised :func:`deep_annotated` result to avoid parsing twice.
+    """
+    _check_on_bad(on_bad)
+    parsed = annotated if annotated is not None else deep_annotated(visits, dim)
+    quarantine = parsed.where(F.col("feature_problem").isNotNull()).select(
+        "uuid", "features", F.col("feature_problem").alias("reason"))
+    onehot = one_hot(F.col("label")).alias("label_onehot")
     if on_bad == "drop":
-        kept = parsed.where(~bad)
-        values = F.col("values")
+        examples = parsed.select("uuid", "label", present(F.col("values")).alias("features"), onehot)
     else:
-        kept = parsed
-        values = fail_if(bad, F.concat(F.lit("bad feature string for uuid "),
-                                       F.coalesce(F.col("uuid"), F.lit("<null>"))), F.col("values"))
-    examples = kept.select("uuid", "label", values.alias("features"),
-                           one_hot(F.col("label")).alias("label_onehot"))
+        values = fail_if(F.col("values").isNull(),
+                         F.concat(F.lit("bad feature string for uuid "), F.coalesce(F.col("uuid"), F.lit("<null>"))),
+                         F.col("values"))
+        examples = parsed.select("uuid", "label", values.alias("features"), onehot)
     return examples, quarantine
 
 

@@ -15,12 +15,13 @@ from typing import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickguard.config import FEATURE_DIM
-from clickguard.functions.features import features_well_formed, parse_values, values_finite
+from clickguard.functions.features import parse_checked
 from clickguard.operators.network import NetworkModel, forward, spam_probability
 from clickguard.session import ship_package
 
@@ -49,12 +50,12 @@ def _list_array(matrix: np.ndarray) -> pa.Array:
 def score(df: DataFrame, model: NetworkModel, features_col: str = "features",
           outputs: tuple[str, ...] = ("spam_probability", "pred_label"),
           apply_scaler: bool = True, threshold: float | None = None) -> DataFrame:
-    """Append model outputs to rows whose ``features_col`` holds valid vectors.
+    """Append model outputs to rows whose ``features_col`` holds a vector.
 
     ``outputs`` picks from logits, probabilities, spam_probability and
     pred_label.  ``apply_scaler=False`` feeds the features as they are
-    (for examples that were standardised already).  Rows must have
-    non-null arrays of the model's input width; filter them first.
+    (for examples that were standardised already).  Rows whose vector is
+    null are left out; every other vector must have the model's width.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -68,10 +69,15 @@ def score(df: DataFrame, model: NetworkModel, features_col: str = "features",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: NetworkModel = handle.value if is_broadcast else handle
         for batch in batches:
+            col = batch.column(feat_idx)
+            if col.null_count:
+                # Rows without a valid vector are left out here, not by a
+                # Spark filter that would re-run the parse.
+                batch = batch.filter(pc.is_valid(col))
+                col = batch.column(feat_idx)
             n = batch.num_rows
             if n == 0:
                 continue
-            col = batch.column(feat_idx)
             flat = col.flatten().to_numpy(zero_copy_only=False)
             if flat.size != n * dim:
                 raise ValueError(f"feature vectors must all have {dim} values")
@@ -103,10 +109,8 @@ def _arrow_schema(schema: T.StructType) -> pa.Schema:
 
 def with_valid_features(df: DataFrame, features_col: str = "features", dim: int = FEATURE_DIM,
                         out_col: str = "x") -> DataFrame:
-    """Parse raw feature strings and keep only rows with good vectors."""
-    raw = F.col(features_col)
-    parsed = df.withColumn(out_col, F.when(features_well_formed(raw, dim), parse_values(raw)))
-    return parsed.where(values_finite(F.col(out_col)))
+    """Add parsed vectors of raw feature strings, null where the string is bad."""
+    return df.withColumn(out_col, parse_checked(F.col(features_col), dim))
 
 
 def score_raw(df: DataFrame, model: NetworkModel, features_col: str = "features",

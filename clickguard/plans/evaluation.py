@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.config import SWEEP_THRESHOLDS
+from clickguard.functions.features import valid_label
 from clickguard.operators import metrics as M
 from clickguard.operators.prepare import usable_examples
 from clickguard.operators.registry import ModelRegistry
@@ -177,7 +178,9 @@ def scored_usable(spark: SparkSession, data_dir: str, version: int | None = None
     """
     model = ModelRegistry(spark, base_dir=data_dir).load(version)
     ann = usable_examples(labelled_visits(spark, data_dir))
-    rows = ann.where(F.col("reason").isNull())
+    # Filter on cheap columns only; rows whose features do not parse have
+    # null values and are left out by the scorer.
+    rows = ann.where(valid_label(F.col("label")))
     if split is not None:
         rows = rows.where(F.col("split") == split)
     rows = rows.select("uuid", "split", F.col("label").alias("y"), "values")
@@ -265,7 +268,7 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
     ready = registry.versions().where(F.col("status") == "ready").select("model_version", "preset", "threshold")
     meta = ready.collect()
     ann = usable_examples(labelled_visits(spark, data_dir))
-    test = (ann.where(F.col("reason").isNull() & (F.col("split") == "test"))
+    test = (ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
                .select(F.col("label").alias("y"), "values"))
     parts = []
     for row in sorted(meta, key=lambda r: r["model_version"]):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import FEATURE_DIM, LABELLED_FIELDS, VISIT_FIELDS
 from clickguard.functions.csv_fields import encode_record
-from clickguard.functions.features import features_well_formed, parse_values, values_finite
+from clickguard.functions.features import parse_checked
 from clickguard.operators.prepare import fail_if
 from clickguard.session import new_work_path
 from clickguard.sources.csv_records import decode_labelled_lines, decode_messages
@@ -147,7 +147,7 @@ def read_labelled_csv_with_defaults(spark: SparkSession, data_dir: str, out_dir:
 def line_reason(dec: DataFrame, dim: int = FEATURE_DIM) -> DataFrame:
     """Each decoded line with the first failing check, or 'ok'."""
     feats = F.col("features")
-    good = features_well_formed(feats, dim) & values_finite(parse_values(feats))
+    good = parse_checked(feats, dim).isNotNull()
     reason = (F.when(F.col("reject") == "empty_line", F.lit("empty_line"))
               .when(F.col("reject") == "wrong_field_count", F.lit("wrong_field_count"))
               .when(F.col("label_text").isNull(), F.lit("missing_label"))

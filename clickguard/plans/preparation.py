@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.config import CLIP_LIMIT, FEATURE_DIM, SPLIT_SEED
+from clickguard.functions.features import valid_label
 from clickguard.functions.splits import split_hash, split_name
 from clickguard.operators import prepare as P
 from clickguard.session import new_work_path
@@ -205,14 +206,17 @@ def annotated_visits(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM)
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
     """Training-split mean and population deviation of every feature."""
-    ann = annotated_visits(spark, data_dir, dim)
-    train = ann.where(F.col("reason").isNull() & (F.col("split") == "train"))
-    return P.scaler_stats(train, "values", dim)
+    return P.scaler_stats(_training_rows(annotated_visits(spark, data_dir, dim)), "values", dim)
+
+
+def _training_rows(ann: DataFrame) -> DataFrame:
+    """Training-split rows with a valid label; unparsed rows carry null values,
+    which the exploding aggregate skips without a filter on the parse."""
+    return ann.where(valid_label(F.col("label")) & (F.col("split") == "train"))
 
 
 def _scaler_for(ann: DataFrame, dim: int) -> P.ScalerModel:
-    train = ann.where(F.col("reason").isNull() & (F.col("split") == "train"))
-    return P.fit_scaler(train, "values", dim)
+    return P.fit_scaler(_training_rows(ann), "values", dim)
 
 
 def standardise_features(spark: SparkSession, data_dir: str, dim: int = FEATURE_DIM) -> DataFrame:
@@ -256,6 +260,9 @@ def prepare_shallow(spark: SparkSession, visits: DataFrame, out_dir: str,
     ann = P.usable_examples(visits, dim)
     if on_bad == "fail":
         ann = P.fail_on_unusable(ann)
+    # Parse once: the scaler, the quarantine and the examples all read the
+    # checkpointed annotation instead of re-parsing the raw strings.
+    ann = ann.checkpoint(eager=True)
     scaler = _scaler_for(ann, dim)
     quarantine = ann.where(F.col("reason").isNotNull()).select(
         "uuid", "visit_time", "user_id", "item_id", "features", "label", "reason")
