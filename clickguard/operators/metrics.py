@@ -21,6 +21,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import BCE_EPSILON, GRID_EPSILON, GRID_SIZE, SWEEP_THRESHOLDS
+from clickguard.session import checkpoint_root
+
+
+def reusable(df: DataFrame) -> DataFrame:
+    """Checkpoint rows that several passes will read.
+
+    Scored rows are small (a label, a score, a group key) next to the work
+    that produced them (parsing and a forward pass), so saving them once
+    under ``spark.checkpoint.dir`` beats recomputing them per pass.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 # Upper bound on the number of score ranges used by average_precision.
@@ -221,6 +233,8 @@ def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p:
     yc = F.col(y)
     scores = (df.select(*by, F.col(p).alias("_s"), (yc == 1).cast("long").alias("_pos"))
                 .groupBy(*by, "_s").agg(F.sum("_pos").alias("pos"), F.count(F.lit(1)).alias("cnt")))
+    # The distinct-score table is read twice (range bounds, then the sums).
+    scores = reusable(scores)
     bounds = _range_bounds(scores, "_s", ranges)
     # Range id grows with the score: number of cut points strictly below it.
     rng = F.lit(0)
@@ -258,7 +272,7 @@ def one_vs_rest(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
 def class_report(df: DataFrame, y: str = "y", p: str = "p",
                  thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
     """Per class and threshold: counts, ratio, average precision, precision, recall."""
-    ovr = one_vs_rest(df, y, p)
+    ovr = reusable(one_vs_rest(df, y, p))
     counts = ovr.groupBy("class").agg(F.count(F.lit(1)).alias("total"),
                                       F.count_if(F.col("target") == 1).alias("pos"))
     counts = counts.select("class", "total", "pos", (F.col("total") - F.col("pos")).alias("neg"),

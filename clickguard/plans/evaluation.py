@@ -255,7 +255,7 @@ def epoch_metric_panel(spark: SparkSession, data_dir: str, split: str = "validat
 
 def evaluate_latest_model_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of the latest ready model on each split, in one pass per metric family."""
-    s = scored_usable(spark, data_dir, split=None)
+    s = M.reusable(scored_usable(spark, data_dir, split=None))
     panel = M.metric_panel(s, ("split",))
     ap = M.average_precision(s, ("split",))
     return panel.join(ap, "split").select(
@@ -268,8 +268,9 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
     ready = registry.versions().where(F.col("status") == "ready").select("model_version", "preset", "threshold")
     meta = ready.collect()
     ann = usable_examples(labelled_visits(spark, data_dir))
-    test = (ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
-               .select(F.col("label").alias("y"), "values"))
+    # Parse the test rows once for all versions.
+    test = M.reusable(ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
+                         .select(F.col("label").alias("y"), "values"))
     parts = []
     for row in sorted(meta, key=lambda r: r["model_version"]):
         model = registry.load(row["model_version"])
@@ -283,7 +284,8 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
-    scored = scored.withColumn("correct", ((F.col("p") > F.col("threshold")).cast("int") == F.col("y")).cast("int"))
+    scored = M.reusable(scored.withColumn(
+        "correct", ((F.col("p") > F.col("threshold")).cast("int") == F.col("y")).cast("int")))
     acc = scored.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"),
                                               F.avg("correct").alias("accuracy"))
     panel = M.metric_panel(scored, ("model_version",)).select("model_version", "roc_auc", "pr_auc")

@@ -21,7 +21,7 @@ from clickguard.config import CLIP_LIMIT, FEATURE_DIM, SPLIT_SEED
 from clickguard.functions.features import valid_label
 from clickguard.functions.splits import split_hash, split_name
 from clickguard.operators import prepare as P
-from clickguard.session import new_work_path
+from clickguard.session import checkpoint_root, new_work_path
 from clickguard.sources.tables import labelled_visits
 
 # --------------------------------------------------------------------------
@@ -261,7 +261,8 @@ def prepare_shallow(spark: SparkSession, visits: DataFrame, out_dir: str,
     if on_bad == "fail":
         ann = P.fail_on_unusable(ann)
     # Parse once: the scaler, the quarantine and the examples all read the
-    # checkpointed annotation instead of re-parsing the raw strings.
+    # checkpointed annotation (shared storage under spark.checkpoint.dir).
+    checkpoint_root(spark)
     ann = ann.checkpoint(eager=True)
     scaler = _scaler_for(ann, dim)
     quarantine = ann.where(F.col("reason").isNotNull()).select(
