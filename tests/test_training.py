@@ -202,3 +202,23 @@ def test_shallow_quality_on_enough_data(spark):
 def test_duck_connection_has_tables():
     con = duck_for(sf_dir("sf0.001"))
     assert con.sql("SELECT count(*) FROM model_versions").fetchall()[0][0] == 4
+
+
+@pytest.mark.slow
+def test_compact_quality_on_enough_data(spark):
+    """Class report APs of the compact preset clear the bar with 30,000+ rows."""
+    report = {r["class"]: r for r in tr.train_compact_model(spark, sf_dir("sf0.1")).collect()}
+    assert report[1]["ap"] >= 0.40
+    assert report[0]["ap"] >= 0.88
+    assert report[1]["pos"] == report[0]["neg"]
+
+
+def test_first_layer_scaling_standardises_initial_preactivations():
+    rng = np.random.default_rng(5)
+    x = rng.normal(loc=500.0, scale=1500.0, size=(4000, 6))
+    p = with_preset("compact", hidden_layers=(8,))
+    plain = initial_layers(6, p, seed=3)
+    scaled = initial_layers(6, p, seed=3, feature_mean=x.mean(0), feature_scale=x.std(0))
+    z_scaled = x @ scaled[0].weights + scaled[0].bias
+    z_plain = ((x - x.mean(0)) / x.std(0)) @ plain[0].weights
+    assert np.allclose(z_scaled, z_plain)
