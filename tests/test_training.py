@@ -222,3 +222,13 @@ def test_first_layer_scaling_standardises_initial_preactivations():
     z_scaled = x @ scaled[0].weights + scaled[0].bias
     z_plain = ((x - x.mean(0)) / x.std(0)) @ plain[0].weights
     assert np.allclose(z_scaled, z_plain)
+
+
+def test_spark_side_averaging_equals_driver_side(spark, prepared, monkeypatch):
+    """Many shards are summed by Spark; the result equals adding them on the driver."""
+    from clickguard.operators import training as T
+    prep, _ = prepared
+    on_spark = DenseClassifier(PRESETS["shallow"], epochs=2, shards=40).fit(prep.split("train"))
+    monkeypatch.setattr(T, "DRIVER_AVERAGE_MAX_SHARDS", 1000)
+    on_driver = DenseClassifier(PRESETS["shallow"], epochs=2, shards=40).fit(prep.split("train"))
+    assert np.allclose(flatten(on_spark.model.layers), flatten(on_driver.model.layers), rtol=1e-9, atol=1e-12)
