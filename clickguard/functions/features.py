@@ -44,20 +44,12 @@ def split_tokens(features: Column, dim: int = FEATURE_DIM) -> Column:
 
 
 # Characters a good feature string may contain.  Within them Spark's
-# string-to-double cast accepts exactly the decimal grammar above, so a
-# character check, a token count and the cast together decide validity.
+# string-to-double cast accepts exactly the token grammar above, so a
+# character check, a token count and the cast together decide validity
+# (``good_features_pattern`` states the same rule as one expression).
 FEATURE_CHARSET = r"^[-+0-9eE. ]*$"
 
 
-def features_well_formed(features: Column, dim: int = FEATURE_DIM) -> Column:
-    """True when the string has exactly ``dim`` syntactically numeric tokens.
-
-    Uses the full token grammar; :func:`parse_checked` is the cheaper
-    equivalent used on hot paths.  Null input gives false.
-    """
-    return F.coalesce(features.rlike(good_features_pattern(dim)), F.lit(False))
-
-
 def parse_values(features: Column) -> Column:
     """Parse a feature string to ``array<double>``, empty tokens read as 0.
 
@@ -94,12 +86,6 @@ def present(value: Column) -> Column:
     return F.explode(F.filter(F.array(value), lambda a: a.isNotNull()))
 
 
-def values_finite(values: Column) -> Column:
-    """False when parsing overflowed (for example ``1e400``) or failed."""
-    inf = F.lit(float("inf"))
-    return F.coalesce(~F.exists(values, lambda v: v.isNull() | (F.abs(v) == inf)), F.lit(False))
-
-
 def valid_label(label: Column) -> Column:
     """True for the two classes, 0 and 1."""
     return F.coalesce(label.isin(0, 1), F.lit(False))

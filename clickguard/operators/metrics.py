@@ -21,18 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickguard.config import BCE_EPSILON, GRID_EPSILON, GRID_SIZE, SWEEP_THRESHOLDS
-from clickguard.session import checkpoint_root
-
-
-def reusable(df: DataFrame) -> DataFrame:
-    """Checkpoint rows that several passes will read.
-
-    Scored rows are small (a label, a score, a group key) next to the work
-    that produced them (parsing and a forward pass), so saving them once
-    under ``spark.checkpoint.dir`` beats recomputing them per pass.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from clickguard.session import reusable
 
 
 # Upper bound on the number of score ranges used by average_precision.

@@ -15,7 +15,7 @@ from clickguard.config import FEATURE_DIM, LABELLED_FIELDS, VISIT_FIELDS
 from clickguard.functions.csv_fields import encode_record
 from clickguard.functions.features import parse_checked
 from clickguard.operators.prepare import fail_if
-from clickguard.session import new_work_path
+from clickguard.session import new_work_path, reusable
 from clickguard.sources.csv_records import decode_labelled_lines, decode_messages
 from clickguard.sources.messages import publish_values
 from clickguard.sources.tables import labelled_lines, labelled_visits, visit_messages
@@ -164,7 +164,8 @@ def validate_labelled_lines(spark: SparkSession, data_dir: str, on_bad: str = "d
 
     Under ``on_bad='fail'`` the job raises when any line is not 'ok'.
     """
-    checked = line_reason(decoded_lines(spark, data_dir))
+    # The per-line reasons feed both the quarantine and the counts; save them once.
+    checked = reusable(line_reason(decoded_lines(spark, data_dir)))
     if on_bad == "fail":
         checked = checked.withColumn(
             "reason", fail_if(F.col("reason") != "ok",

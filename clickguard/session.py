@@ -64,6 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reusable(df):
+    """Checkpoint rows that several passes will read, cutting their lineage.
+
+    Derived rows (parsed vectors, scores, per-line reasons) are small next
+    to the work that produced them, so saving them once under
+    ``spark.checkpoint.dir`` beats recomputing them for every pass.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/clickguard-{purpose}-{uuid.uuid4().hex[:12]}"
