@@ -87,8 +87,11 @@ def present(value: Column) -> Column:
 
 
 def valid_label(label: Column) -> Column:
-    """True for the two classes, 0 and 1."""
-    return F.coalesce(label.isin(0, 1), F.lit(False))
+    """True for the two classes 0 and 1; null for a null label.
+
+    Kept as a bare ``IN`` so that filters on it reach the Parquet scan.
+    """
+    return label.isin(0, 1)
 
 
 def feature_problem(features: Column, parsed: Column) -> Column:

@@ -51,6 +51,14 @@ class NetworkModel:
     def input_dim(self) -> int:
         return self.layers[0].in_dim
 
+    @property
+    def nbytes(self) -> int:
+        """Size of the arrays shipped to executors."""
+        arrays = [a for l in self.layers for a in (l.weights, l.bias)]
+        if self.feature_mean is not None:
+            arrays += [self.feature_mean, self.feature_scale]
+        return int(sum(a.nbytes for a in arrays))
+
     def prepare_input(self, x: np.ndarray) -> np.ndarray:
         """Standardise and clamp raw features when the model has a scaler."""
         if self.feature_mean is None:

@@ -33,8 +33,20 @@ SCORE_FIELDS = {
 }
 
 
+# Largest model shipped to executors; the registered presets are well
+# under 1 MB, so anything near this bound is a malformed registry entry.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
 def _ship(spark: SparkSession, model: NetworkModel):
-    """Wrap the model for executors: a broadcast where the API offers one."""
+    """Wrap the model for executors: a broadcast where the API offers one.
+
+    The broadcast's size is that of the network, checked against
+    ``MAX_BROADCAST_BYTES``; it never grows with the data.
+    """
+    if model.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError(f"model of {model.nbytes} bytes exceeds the broadcast bound "
+                         f"of {MAX_BROADCAST_BYTES} bytes")
     try:
         return spark.sparkContext.broadcast(model), True
     except Exception:  # sessions without a SparkContext (Spark Connect)
