@@ -293,3 +293,71 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
     return (acc.join(panel, "model_version").join(ap, "model_version").join(ready.drop("threshold"), "model_version")
                .select("model_version", "preset", "rows", "accuracy", "roc_auc", "pr_auc", "average_precision"))
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL for grouped evaluation (DuckDB), brute force per group
+# --------------------------------------------------------------------------
+
+def _grouped_metrics_sql(key: str) -> str:
+    """CTEs over ``s(key, y, p)``: areas, average precision and counts per group."""
+    return f"""
+grid AS (SELECT i, CASE WHEN i = 0 THEN -1e-7 WHEN i = 199 THEN 1 + 1e-7 ELSE i / 199.0 END AS t FROM range(200) r(i)),
+curve AS (
+  SELECT s.{key} AS g, grid.i, count(*) FILTER (WHERE s.p > grid.t AND s.y = 1) AS tp,
+         count(*) FILTER (WHERE s.p > grid.t AND s.y = 0) AS fp
+  FROM grid, s GROUP BY s.{key}, grid.i
+),
+tot AS (SELECT {key} AS g, count(*) FILTER (WHERE y = 1) AS pp, count(*) FILTER (WHERE y = 0) AS nn FROM s GROUP BY {key}),
+seg AS (SELECT g, i, tp, fp, tp + fp AS k, lead(tp) OVER (PARTITION BY g ORDER BY i) AS tp1,
+               lead(fp) OVER (PARTITION BY g ORDER BY i) AS fp1, lead(tp + fp) OVER (PARTITION BY g ORDER BY i) AS k1
+        FROM curve),
+areas AS (
+  SELECT g,
+    CASE WHEN max(pp) = 0 OR max(nn) = 0 THEN 0.0 ELSE sum((fp - fp1) / nn * (tp + tp1) / (2.0 * pp)) END AS roc_auc,
+    CASE WHEN max(pp) = 0 THEN 0.0 ELSE coalesce(sum(
+      ((tp - tp1) / (k - k1)) * ((tp - tp1) + (tp1 - ((tp - tp1) / (k - k1)) * k1)
+        * CASE WHEN k1 = 0 THEN 0.0 ELSE ln(k / k1) END) / pp) FILTER (WHERE k <> k1), 0.0) END AS pr_auc
+  FROM seg JOIN tot USING (g) WHERE i < 199 GROUP BY g
+),
+dist AS (SELECT {key} AS g, p, count(*) FILTER (WHERE y = 1) AS pos, count(*) AS cnt FROM s GROUP BY {key}, p),
+cum AS (SELECT g, pos, sum(pos) OVER (PARTITION BY g ORDER BY p DESC) AS cp,
+               sum(cnt) OVER (PARTITION BY g ORDER BY p DESC) AS cc FROM dist),
+ap AS (SELECT g, CASE WHEN sum(pos) = 0 THEN NULL ELSE sum(pos * cp / cc) / sum(pos) END AS average_precision
+       FROM cum GROUP BY g)"""
+
+
+EVALUATE_LATEST_MODEL_BY_SPLIT_SQL = f"""
+WITH {_scored_sql(where="TRUE")}, {_grouped_metrics_sql("split")},
+cm AS (
+  SELECT split AS g, count(*) AS rows,
+         count(*) FILTER (WHERE p > 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE p > 0.5 AND y = 0) AS fp,
+         count(*) FILTER (WHERE p <= 0.5 AND y = 0) AS tn, count(*) FILTER (WHERE p <= 0.5 AND y = 1) AS fn,
+         avg(-(y * ln(least(greatest(p, 1e-7), 1 - 1e-7)) + (1 - y) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7))))
+           AS loss
+  FROM s GROUP BY split
+)
+SELECT g AS split, rows, tp, fp, tn, fn,
+       CASE WHEN rows = 0 THEN 0.0 ELSE (tp + tn) / rows END AS accuracy,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp / (tp + fn) END AS recall,
+       roc_auc, pr_auc, average_precision, loss
+FROM cm JOIN areas USING (g) JOIN ap USING (g)
+"""
+
+EVALUATE_ALL_MODEL_VERSIONS_SQL = f"""
+WITH {USABLE_ROWS_SQL_CTE},
+ready AS (SELECT model_version, preset, threshold FROM model_versions WHERE status = 'ready'),
+src AS (SELECT row_number() OVER () AS rid, u.label, r.model_version, u.vals AS x
+        FROM usable u CROSS JOIN ready r WHERE u.split = 'test'),
+{FORWARD_PASS_SQL_CTE},
+s AS (SELECT src.model_version, src.label AS y, scored.p FROM scored JOIN src USING (rid)),
+{_grouped_metrics_sql("model_version")},
+acc AS (
+  SELECT s.model_version AS g, count(*) AS rows,
+         avg(CASE WHEN (s.p > r.threshold) = (s.y = 1) THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM s JOIN ready r USING (model_version) GROUP BY s.model_version
+)
+SELECT g AS model_version, r.preset, rows, accuracy, roc_auc, pr_auc, average_precision
+FROM acc JOIN areas USING (g) JOIN ap USING (g) JOIN ready r ON r.model_version = g
+"""

@@ -94,6 +94,15 @@ SELECT msg_offset, fs[1] AS uuid, fs[2] AS visit_time, fs[3] AS user_id, fs[4] A
 FROM mraw WHERE value <> '' AND len(fs) = 5
 """
 
+_FIVE_FIELDS_SQL = " || ',' || ".join(
+    """CASE WHEN {x} IS NULL THEN '' WHEN regexp_matches({x}, '[,"\\r\\n]')
+       THEN '"' || replace({x}, '"', '""') || '"' ELSE {x} END""".format(x=c)
+    for c in ("uuid", "visit_time", "user_id", "item_id", "features"))
+
+PUBLISH_VISITS_TO_TOPIC_SQL = f"""
+SELECT {_FIVE_FIELDS_SQL} AS value FROM labelled_visits
+"""
+
 QUARANTINE_BAD_MESSAGES_SQL = f"""
 WITH {_MESSAGES_SQL_CTE}
 SELECT msg_offset, value,
