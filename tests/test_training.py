@@ -232,3 +232,14 @@ def test_spark_side_averaging_equals_driver_side(spark, prepared, monkeypatch):
     monkeypatch.setattr(T, "DRIVER_AVERAGE_MAX_SHARDS", 1000)
     on_driver = DenseClassifier(PRESETS["shallow"], epochs=2, shards=40).fit(prep.split("train"))
     assert np.allclose(flatten(on_spark.model.layers), flatten(on_driver.model.layers), rtol=1e-9, atol=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_gradient_query_matches_sql(spark, folder):
+    from tests.conftest import odd_dir
+    from tests.frames import assert_same_rows, duck_rows, spark_rows
+    data = odd_dir() if folder == "odd" else sf_dir(folder)
+    cols = ["layer_no", "param", "idx", "gradient"]
+    got = spark_rows(tr.minibatch_loss_gradient(spark, data), cols)
+    want = duck_rows(duck_for(data), tr.MINIBATCH_LOSS_GRADIENT_SQL, cols)
+    assert_same_rows(got, want, places=9)
