@@ -182,11 +182,31 @@ def row_fingerprint(*cols: Column, seed: int = SPLIT_SEED) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 
 
+# Copies of one row dealt out by a single task, at most.
+COPIES_PER_CHUNK = 65536
+
+
 def with_shards(df: DataFrame, shards: int, seed: int = SPLIT_SEED,
                 content: tuple[str, ...] = ("uuid", "label", "features")) -> DataFrame:
-    """Add ``shard`` in 0..shards-1 from the row's content, not its position."""
-    fp = row_fingerprint(*[F.col(c) for c in content], seed=seed)
-    return df.withColumn("shard", F.pmod(fp, F.lit(shards)).cast("int"))
+    """Add ``shard`` in 0..shards-1 from the row's content, not its position.
+
+    Copies of one row are dealt round-robin over the shards (copy j of a
+    row goes to shard ``(hash + j) mod shards``), so a row repeated many
+    times never lands in one shard.  Copies are counted with map-side
+    partial aggregation, and large counts are split into chunks spread
+    over tasks before they are expanded again.  The result depends only on
+    the rows, never on how the input is partitioned.
+    """
+    cols = [F.col(c) for c in content]
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    n_chunks = F.ceil(F.col("_copies") / F.lit(COPIES_PER_CHUNK)).cast("int")
+    chunks = (counted.select(*content, "_copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
+                     .repartition(row_fingerprint(*cols, F.col("_chunk"), seed=seed)))
+    first = F.col("_chunk") * COPIES_PER_CHUNK
+    last = F.least(first + COPIES_PER_CHUNK, F.col("_copies")) - 1
+    copies = chunks.select(*content, F.explode(F.sequence(first, last)).alias("_copy"))
+    fp = row_fingerprint(*cols, seed=seed)
+    return copies.select(*content, F.pmod(fp + F.col("_copy"), F.lit(shards)).cast("int").alias("shard"))
 
 
 def epoch_order_key(epoch: int, shuffle: bool, seed: int = SPLIT_SEED,

@@ -243,3 +243,19 @@ def test_gradient_query_matches_sql(spark, folder):
     got = spark_rows(tr.minibatch_loss_gradient(spark, data), cols)
     want = duck_rows(duck_for(data), tr.MINIBATCH_LOSS_GRADIENT_SQL, cols)
     assert_same_rows(got, want, places=9)
+
+
+def test_copies_of_one_row_are_dealt_across_shards(spark):
+    """A row repeated 1,000 times spreads evenly; the deal ignores partitioning."""
+    from clickguard.operators.prepare import with_shards
+    # Made-up rows: one heavily repeated example and a few distinct ones.
+    rows = [("hot", 1, [0.5, 1.0])] * 1000 + [(f"u{i}", i % 2, [float(i), 0.0]) for i in range(20)]
+    df = spark.createDataFrame(rows, "uuid string, label int, features array<double>")
+    a = with_shards(df, 4)
+    b = with_shards(df.repartition(7), 4)
+    hot = {r["shard"]: r["n"] for r in a.where("uuid = 'hot'").groupBy("shard").count()
+           .withColumnRenamed("count", "n").collect()}
+    assert sorted(hot.values()) == [250, 250, 250, 250]
+    key = ["uuid", "label", "shard"]
+    assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+    assert a.count() == len(rows)
