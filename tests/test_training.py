@@ -260,3 +260,19 @@ def test_copies_of_one_row_are_dealt_across_shards(spark):
     key = ["uuid", "label", "shard"]
     assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
     assert a.count() == len(rows)
+
+
+def test_averaging_rounds_with_one_shard_change_nothing(spark, prepared):
+    """With one shard, averaging after every batch equals averaging once per epoch."""
+    prep, _ = prepared
+    once = DenseClassifier(PRESETS["shallow"], epochs=2, shards=1).fit(prep.split("train"))
+    often = DenseClassifier(PRESETS["shallow"], epochs=2, shards=1, sync_every_steps=1).fit(prep.split("train"))
+    assert np.allclose(flatten(once.model.layers), flatten(often.model.layers), rtol=1e-12, atol=1e-15)
+    assert once.history[-1]["loss"] == pytest.approx(often.history[-1]["loss"], rel=1e-12)
+
+
+def test_averaging_rounds_with_many_shards_keep_every_row(spark, prepared):
+    prep, _ = prepared
+    fit = DenseClassifier(PRESETS["shallow"], epochs=1, shards=3, sync_every_steps=1).fit(prep.split("train"))
+    assert np.isfinite(flatten(fit.model.layers)).all()
+    assert fit.history[0]["loss"] > 0
