@@ -121,7 +121,7 @@ def decoded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_quarantine(df: DataFrame, out_dir: str | None, spark: SparkSession, purpose: str) -> str:
     out_dir = out_dir or new_work_path(spark, purpose)
-    df.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    df.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return out_dir
 
 

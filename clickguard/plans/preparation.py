@@ -267,13 +267,13 @@ def prepare_shallow(spark: SparkSession, visits: DataFrame, out_dir: str,
     scaler = _scaler_for(ann, dim)
     quarantine = ann.where(F.col("reason").isNotNull()).select(
         "uuid", "visit_time", "user_id", "item_id", "features", "label", "reason")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     (P.shallow_examples(ann, scaler, clip)
-        .write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/examples"))
+        .write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/examples"))
     spark.createDataFrame(
         [(list(scaler.mean), list(scaler.scale), float(clip), scaler.n)],
         "feature_mean array<double>, feature_scale array<double>, clip_limit double, n bigint",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/scaler")
+    ).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/scaler")
     examples = spark.read.schema(P.EXAMPLE_SCHEMA).parquet(f"{out_dir}/examples")
     return PreparedExamples(out_dir, examples.select("uuid", "split", "label", "features"),
                             spark.read.parquet(f"{out_dir}/quarantine"), scaler, clip)
@@ -295,7 +295,7 @@ def prepare_deep_examples(spark: SparkSession, data_dir: str, on_bad: str = "dro
     examples, quarantine = P.deep_examples(labelled_visits(spark, data_dir), FEATURE_DIM, on_bad)
     if on_bad == "drop":
         out_dir = out_dir or new_work_path(spark, "deep-examples")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return examples
 
 
