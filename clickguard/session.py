@@ -123,10 +123,6 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller created earlier in the same run."""
-    fs, jpath = _fs_and_path(spark, path)
-    fs.delete(jpath, True)
 
 
 _SHIPPED: set[str] = set()
