@@ -276,3 +276,14 @@ def test_averaging_rounds_with_many_shards_keep_every_row(spark, prepared):
     fit = DenseClassifier(PRESETS["shallow"], epochs=1, shards=3, sync_every_steps=1).fit(prep.split("train"))
     assert np.isfinite(flatten(fit.model.layers)).all()
     assert fit.history[0]["loss"] > 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registered_version_row_matches_sql(spark, folder):
+    from tests.conftest import odd_dir
+    from tests.frames import assert_same_rows, duck_rows, spark_rows
+    data = odd_dir() if folder == "odd" else sf_dir(folder)
+    cols = ["model_version", "preset", "status", "input_dim", "output_kind", "threshold", "clip_limit",
+            "input_name", "output_name"]
+    got = spark_rows(tr.register_model_version(spark, data), cols)
+    assert_same_rows(got, duck_rows(duck_for(data), tr.REGISTER_MODEL_VERSION_SQL, cols))
