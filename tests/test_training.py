@@ -287,3 +287,9 @@ def test_registered_version_row_matches_sql(spark, folder):
             "input_name", "output_name"]
     got = spark_rows(tr.register_model_version(spark, data), cols)
     assert_same_rows(got, duck_rows(duck_for(data), tr.REGISTER_MODEL_VERSION_SQL, cols))
+
+
+def test_output_bias_sets_the_initial_sigmoid_bias():
+    layers = initial_layers(75, PRESETS["shallow"], seed=1, output_bias=-1.5)
+    assert layers[-1].bias.tolist() == [-1.5]
+    assert not layers[0].bias.any()
