@@ -173,3 +173,47 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
 
     spark.udf.register(name, scorer)
     return scorer
+
+
+def score_versions(df: DataFrame, models: list[NetworkModel], features_col: str = "features",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every row with every model in one pass over the input.
+
+    Emits one row per (input row, model): the ``keep`` columns,
+    ``model_version``, ``spam_probability`` and ``pred_label`` at that
+    model's own threshold.  Rows whose vector is null are left out.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if not models:
+        raise ValueError("no models to score with")
+    shipped = [_ship(spark, m) for m in models]
+    in_schema = df.schema
+    feat_idx = in_schema.fieldNames().index(features_col)
+    keep_idx = [in_schema.fieldNames().index(c) for c in keep]
+    out_schema = T.StructType([in_schema[c] for c in keep] + [
+        T.StructField("model_version", T.IntegerType()),
+        T.StructField("spam_probability", T.DoubleType()),
+        T.StructField("pred_label", T.IntegerType())])
+    arrow_schema = _arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = [h.value if is_bc else h for h, is_bc in shipped]
+        for batch in batches:
+            col = batch.column(feat_idx)
+            if col.null_count:
+                batch = batch.filter(pc.is_valid(col))
+                col = batch.column(feat_idx)
+            n = batch.num_rows
+            if n == 0:
+                continue
+            raw = col.flatten().to_numpy(zero_copy_only=False)
+            for m in loaded:
+                x = m.prepare_input(raw.reshape(n, m.input_dim))
+                p = spam_probability(forward(m.layers, x)[1])
+                cols = [batch.column(i) for i in keep_idx] + [
+                    pa.array(np.full(n, m.version, dtype=np.int32)), pa.array(p, type=pa.float64()),
+                    pa.array((p > m.threshold).astype(np.int32), type=pa.int32(), mask=np.isnan(p))]
+                yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
+
+    return df.mapInArrow(run, out_schema)

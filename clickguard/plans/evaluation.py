@@ -16,7 +16,7 @@ from clickguard.functions.features import valid_label
 from clickguard.operators import metrics as M
 from clickguard.operators.prepare import usable_examples
 from clickguard.operators.registry import ModelRegistry
-from clickguard.operators.scoring import score
+from clickguard.operators.scoring import score, score_versions
 from clickguard.plans.preparation import USABLE_ROWS_SQL_CTE
 from clickguard.plans.scoring import FORWARD_PASS_SQL_CTE, LATEST_READY_SQL
 from clickguard.sources.tables import labelled_visits
@@ -263,38 +263,32 @@ def evaluate_latest_model_by_split(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every ready version on the test split: accuracy at its threshold, areas, AP."""
+    """Every ready version on the test split: accuracy at its threshold, areas, AP.
+
+    The test rows are parsed once and scored by all ready versions in a
+    single pass; the metrics are then grouped by version.
+    """
     registry = ModelRegistry(spark, base_dir=data_dir)
-    ready = registry.versions().where(F.col("status") == "ready").select("model_version", "preset", "threshold")
-    meta = ready.collect()
-    ann = usable_examples(labelled_visits(spark, data_dir))
-    # Parse the test rows once for all versions.
-    test = M.reusable(ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
-                         .select(F.col("label").alias("y"), "values"))
-    parts = []
-    for row in sorted(meta, key=lambda r: r["model_version"]):
-        model = registry.load(row["model_version"])
-        parts.append(score(test, model, "values", ("spam_probability",))
-                     .select(F.lit(model.version).cast("int").alias("model_version"),
-                             F.lit(float(model.threshold)).alias("threshold"),
-                             "y", F.col("spam_probability").alias("p")))
-    if not parts:
+    ready = registry.versions().where(F.col("status") == "ready").select("model_version", "preset")
+    versions = sorted(r["model_version"] for r in ready.collect())
+    if not versions:
         return spark.createDataFrame([], "model_version int, preset string, rows bigint, accuracy double, "
                                          "roc_auc double, pr_auc double, average_precision double")
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    scored = M.reusable(scored.withColumn(
-        "correct", ((F.col("p") > F.col("threshold")).cast("int") == F.col("y")).cast("int")))
-    acc = scored.groupBy("model_version").agg(F.count(F.lit(1)).alias("rows"),
-                                              F.avg("correct").alias("accuracy"))
+    models = [registry.load(v) for v in versions]
+    ann = usable_examples(labelled_visits(spark, data_dir))
+    test = (ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
+               .select(F.col("label").alias("y"), "values"))
+    scored = M.reusable(score_versions(test, models, "values", keep=("y",))
+                        .withColumnRenamed("spam_probability", "p"))
+    acc = scored.groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg((F.col("pred_label") == F.col("y")).cast("double")).alias("accuracy"))
     panel = M.metric_panel(scored, ("model_version",)).select("model_version", "roc_auc", "pr_auc")
     ap = M.average_precision(scored, ("model_version",))
-    return (acc.join(panel, "model_version").join(ap, "model_version").join(ready.drop("threshold"), "model_version")
+    return (acc.join(panel, "model_version").join(ap, "model_version").join(ready, "model_version")
                .select("model_version", "preset", "rows", "accuracy", "roc_auc", "pr_auc", "average_precision"))
 
 
-
 # --------------------------------------------------------------------------
 # Reference SQL for grouped evaluation (DuckDB), brute force per group
 # --------------------------------------------------------------------------
