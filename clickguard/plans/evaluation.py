@@ -22,7 +22,7 @@ from clickguard.plans.scoring import FORWARD_PASS_SQL_CTE, LATEST_READY_SQL
 from clickguard.sources.tables import labelled_visits
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB), brute force over the 200 thresholds
+# DuckDB statements of the same results, brute force over the 200 thresholds
 # --------------------------------------------------------------------------
 
 
@@ -290,7 +290,7 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 # --------------------------------------------------------------------------
-# Reference SQL for grouped evaluation (DuckDB), brute force per group
+# DuckDB statements for grouped evaluation, brute force per group
 # --------------------------------------------------------------------------
 
 def _grouped_metrics_sql(key: str) -> str:

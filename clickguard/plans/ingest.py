@@ -21,7 +21,7 @@ from clickguard.sources.messages import publish_values
 from clickguard.sources.tables import labelled_lines, labelled_visits, visit_messages
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB).  Fields are cut with a regular expression that
+# DuckDB statements of the same results.  Fields are cut with a regular expression that
 # takes a quoted field whole, instead of Spark's CSV reader.
 # --------------------------------------------------------------------------
 

@@ -25,7 +25,7 @@ from clickguard.session import checkpoint_root, new_work_path
 from clickguard.sources.tables import labelled_visits
 
 # --------------------------------------------------------------------------
-# Reference SQL fragments (DuckDB).  Tokens are checked one by one here,
+# DuckDB statements of the same results (fragments).  Tokens are checked one by one here,
 # unlike the single whole-string pattern used on Spark.
 # --------------------------------------------------------------------------
 
