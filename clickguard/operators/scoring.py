@@ -145,7 +145,8 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
     The function parses the feature string, scores it with the fixed
     model and returns the predicted label as text; it returns null for a
     null or malformed feature string instead of failing.  It is an
-    Arrow-batched pandas UDF, so each call handles a whole batch.
+    Arrow-batched pandas UDF: each call validates, splits and parses a
+    whole batch with Arrow compute kernels and scores it as one matrix.
     """
     from clickguard.functions.features import good_features_pattern
 
@@ -157,19 +158,20 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
     @F.pandas_udf(T.StringType())
     def scorer(uuid: pd.Series, features: pd.Series) -> pd.Series:
         m: NetworkModel = handle.value if is_broadcast else handle
-        out = pd.Series([None] * len(features), dtype=object)
-        ok = features.str.fullmatch(pattern).eq(True).to_numpy()
+        out = np.full(len(features), None, dtype=object)
+        # Validation, splitting and number parsing run in Arrow's C++ kernels.
+        arr = pa.array(features, type=pa.string(), from_pandas=True)
+        ok = pc.fill_null(pc.match_substring_regex(arr, pattern), False).to_numpy(zero_copy_only=False)
         if ok.any():
-            # Empty tokens read as 0, then all strings parse in one NumPy call.
-            filled = features[ok].str.replace(r"(^| )(?= |$)", r"\g<1>0", regex=True)
-            x = np.array(" ".join(filled).split(" "), dtype=np.float64).reshape(-1, dim)
+            tokens = pc.list_flatten(pc.split_pattern(arr.filter(pa.array(ok)), " "))
+            tokens = pc.if_else(pc.equal(tokens, ""), "0", tokens)
+            x = pc.cast(tokens, pa.float64()).to_numpy(zero_copy_only=False).reshape(-1, dim)
             finite = np.isfinite(x).all(axis=1)
             idx = np.flatnonzero(ok)[finite]
             if idx.size:
                 _, probs = forward(m.layers, m.prepare_input(x[finite]))
-                p = spam_probability(probs)
-                out.iloc[idx] = np.where(p > m.threshold, "1", "0")
-        return out
+                out[idx] = np.where(spam_probability(probs) > m.threshold, "1", "0")
+        return pd.Series(out, dtype=object)
 
     spark.udf.register(name, scorer)
     return scorer
