@@ -55,8 +55,12 @@ def parse_values(features: Column) -> Column:
 
     Tokens that do not parse give null elements rather than failures.
     """
-    # Put a 0 in every empty token: at the start, between two spaces, at the end.
-    filled = F.regexp_replace(features, r"(?<=^| )(?= |$)", "0")
+    # Put a 0 in every empty token with literal replaces: two passes turn any
+    # run of spaces into " 0 0 ... ", then the ends and the empty string.
+    once = F.replace(features, F.lit("  "), F.lit(" 0 "))
+    inner = F.replace(once, F.lit("  "), F.lit(" 0 "))
+    lead = F.when(inner.startswith(" ") | (inner == ""), F.concat(F.lit("0"), inner)).otherwise(inner)
+    filled = F.when(lead.endswith(" "), F.concat(lead, F.lit("0"))).otherwise(lead)
     return F.split(filled, " ").try_cast("array<double>")
 
 

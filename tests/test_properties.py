@@ -53,3 +53,14 @@ def test_splits_are_disjoint_complete_and_order_free(spark, ids):
     assert one == two
     assert set(one) == set(ids)
     assert set(one.values()) <= {"train", "validation", "test"}
+
+
+def test_empty_tokens_read_as_zero(spark):
+    from clickguard.functions.features import parse_checked
+    # Made-up feature strings of width 3, with empty tokens in every position.
+    cases = {"1 2 3": [1.0, 2.0, 3.0], "1  3": [1.0, 0.0, 3.0], " 2 3": [0.0, 2.0, 3.0],
+             "1 2 ": [1.0, 2.0, 0.0], "  ": [0.0, 0.0, 0.0], "1 2 3 ": None, "1 x 3": None,
+             "1 nan 3": None, "1 1e400 3": None, "12.5e-3 .5 5.": [0.0125, 0.5, 5.0]}
+    df = spark.createDataFrame([(k,) for k in cases], "f string")
+    got = {r["f"]: r["x"] for r in df.select("f", parse_checked(F.col("f"), 3).alias("x")).collect()}
+    assert got == cases
