@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,3 +82,17 @@ def test_published_visits_decode_back(spark):
 def test_fail_mode_raises_on_bad_message(spark):
     with pytest.raises(Exception):
         ing.decode_visit_messages(spark, sf_dir("sf0.01"), on_bad="fail").collect()
+
+
+@pytest.mark.parametrize("defaults", [False, True])
+def test_csv_files_read_like_the_line_table(spark, scratch_dir, defaults):
+    from clickguard.sources.csv_files import read_labelled_files
+    data = sf_dir("sf0.01")
+    folder = os.path.join(scratch_dir, "labelled_csv")
+    spark.read.parquet(f"{data}/labelled_lines.parquet").select(F.col("line").alias("value")) \
+        .write.text(folder)
+    got, rejected = read_labelled_files(spark, folder, defaults=defaults)
+    job = ing.read_labelled_csv_with_defaults if defaults else ing.read_labelled_csv
+    cols = ["uuid", "visit_time", "user_id", "item_id", "features", "label"]
+    assert_same_rows(spark_rows(got, cols), spark_rows(job(spark, data), cols))
+    assert rejected.count() > 0
