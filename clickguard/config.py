@@ -35,9 +35,6 @@ EXPORT_OUTPUT_NAME = "pred_label:0"
 VISIT_FIELDS = ("uuid", "visit_time", "user_id", "item_id", "features")
 LABELLED_FIELDS = VISIT_FIELDS + ("label",)
 
-# Header text that sometimes appears as a data line in labelled files.
-LABELLED_HEADER = ",".join(LABELLED_FIELDS)
-
 
 def grid_thresholds(size: int = GRID_SIZE, eps: float = GRID_EPSILON) -> list[float]:
     """The fixed threshold grid used by the ROC and PR areas."""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.config import LABELLED_FIELDS, LABELLED_HEADER, VISIT_FIELDS
+from clickguard.config import LABELLED_FIELDS, VISIT_FIELDS
 from clickguard.functions.csv_fields import decode_record, field_count
 
 INTEGER_PATTERN = r"^-?[0-9]+$"
@@ -61,6 +61,3 @@ def decode_labelled_lines(lines: DataFrame) -> DataFrame:
         F.when(label_ok, label_text.try_cast("int")).alias("label"),
     )
 
-
-def is_header_line(line: Column) -> Column:
-    return line == LABELLED_HEADER

@@ -64,3 +64,17 @@ def test_empty_tokens_read_as_zero(spark):
     df = spark.createDataFrame([(k,) for k in cases], "f string")
     got = {r["f"]: r["x"] for r in df.select("f", parse_checked(F.col("f"), 3).alias("x")).collect()}
     assert got == cases
+
+
+@SETTINGS
+@given(ps=st.lists(st.floats(-0.5, 1.5), min_size=1, max_size=30))
+def test_grid_bucket_counts_the_thresholds_below(spark, ps):
+    from clickguard.config import grid_thresholds
+    grid = grid_thresholds()
+    df = spark.createDataFrame([(p,) for p in ps], "p double")
+    got = [r["b"] for r in df.select(M.grid_bucket(F.col("p")).alias("b")).collect()]
+    want = [sum(1 for t in grid if p > t) for p in ps]
+    # Scores within 1e-12 of a threshold may fall on either side of it.
+    for p, g, w in zip(ps, got, want):
+        near = any(abs(p - t) < 1e-12 for t in grid)
+        assert g == w or near
