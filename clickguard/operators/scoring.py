@@ -80,6 +80,7 @@ def score(df: DataFrame, model: NetworkModel, features_col: str = "features",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: NetworkModel = handle.value if is_broadcast else handle
+        arrow_schema = _arrow_schema(out_schema)
         for batch in batches:
             col = batch.column(feat_idx)
             if col.null_count:
@@ -109,7 +110,7 @@ def score(df: DataFrame, model: NetworkModel, features_col: str = "features",
                 elif o == "pred_label":
                     label = (p > cut).astype(np.int32)
                     columns.append(pa.array(label, type=pa.int32(), mask=np.isnan(p)))
-            yield pa.RecordBatch.from_arrays(columns, schema=_arrow_schema(out_schema))
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow_schema)
 
     return df.mapInArrow(run, out_schema)
 
