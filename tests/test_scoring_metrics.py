@@ -90,3 +90,19 @@ def test_empty_positive_class_gives_null_ap_and_zero_areas(spark):
     assert M.average_precision(df).first().average_precision is None
     panel = M.metric_panel(df).first()
     assert panel.roc_auc == 0.0 and panel.pr_auc == 0.0
+
+
+def test_one_pass_over_many_versions_equals_scoring_each(spark):
+    from clickguard.operators.registry import ModelRegistry
+    from clickguard.operators.scoring import score_raw, score_versions, with_valid_features
+    data = sf_dir("sf0.01")
+    reg = ModelRegistry(spark, base_dir=data)
+    models = [reg.load(v) for v in (1, 2, 3)]
+    visits = spark.read.parquet(f"{data}/labelled_visits.parquet").select("uuid", "features")
+    together = score_versions(with_valid_features(visits, out_col="x"), models, "x", keep=("uuid",))
+    got = {(r["model_version"], r["uuid"], round(r["spam_probability"], 9)) for r in together.collect()}
+    want = set()
+    for m in models:
+        for r in score_raw(visits, m, keep=("uuid",)).collect():
+            want.add((m.version, r["uuid"], round(r["spam_probability"], 9)))
+    assert got == want
