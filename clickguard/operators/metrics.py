@@ -260,14 +260,27 @@ def one_vs_rest(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
 
 def class_report(df: DataFrame, y: str = "y", p: str = "p",
                  thresholds: tuple[float, ...] = SWEEP_THRESHOLDS) -> DataFrame:
-    """Per class and threshold: counts, ratio, average precision, precision, recall."""
+    """Per class and threshold: counts, ratio, average precision, precision, recall.
+
+    Counts and the sweep come from one aggregate grouped by class; the
+    average precision is the range-split computation above.
+    """
     ovr = reusable(one_vs_rest(df, y, p))
-    counts = ovr.groupBy("class").agg(F.count(F.lit(1)).alias("total"),
-                                      F.count_if(F.col("target") == 1).alias("pos"))
-    counts = counts.select("class", "total", "pos", (F.col("total") - F.col("pos")).alias("neg"),
-                           _divnull(F.col("pos").cast("double"),
-                                    (F.col("total") - F.col("pos")).cast("double")).alias("ratio"))
+    target, score = F.col("target"), F.col("score")
+    aggs = [F.count(F.lit(1)).alias("total"), F.count_if(target == 1).alias("pos")]
+    for k, t in enumerate(thresholds):
+        aggs.append(F.count_if(score > float(t)).alias(f"pp{k}"))
+        aggs.append(F.count_if((score > float(t)) & (target == 1)).alias(f"tp{k}"))
+    one = ovr.groupBy("class").agg(*aggs)
+    neg = F.col("total") - F.col("pos")
+    rows = F.array(*[
+        F.struct(F.lit(float(t)).alias("threshold"),
+                 _divnull(F.col(f"tp{k}").cast("double"), F.col(f"pp{k}").cast("double")).alias("precision"),
+                 _divnull(F.col(f"tp{k}").cast("double"), F.col("pos").cast("double")).alias("recall"))
+        for k, t in enumerate(thresholds)])
+    report = one.select("class", "total", "pos", neg.alias("neg"),
+                        _divnull(F.col("pos").cast("double"), neg.cast("double")).alias("ratio"),
+                        F.inline(rows))
     ap = average_precision(ovr, ("class",), "target", "score").withColumnRenamed("average_precision", "ap")
-    sweep = threshold_sweep(ovr, thresholds, ("class",), "target", "score")
-    return (counts.join(ap, "class").join(sweep, "class")
+    return (report.join(ap, "class")
                   .select("class", "threshold", "total", "pos", "neg", "ratio", "ap", "precision", "recall"))
