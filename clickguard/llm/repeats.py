@@ -69,11 +69,14 @@ def _blocks(documents: DataFrame, min_words: int) -> DataFrame:
     return documents.mapInArrow(find, "anchor bigint, block bigint, id bigint, start int, count int")
 
 
-def _later(found: DataFrame, *keys: str) -> DataFrame:
+def _firsts(found: DataFrame, *keys: str) -> DataFrame:
+    """First place ``at`` (id, start, count) of each combination of keys."""
+    return found.groupBy(*keys).agg(F.min(F.struct("id", "start", "count")).alias("at"))
+
+
+def _later(found: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
     """Rows of ``found`` that are not the first of their keys: (id, start, count)."""
-    first = found.groupBy(*keys).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    return found.join(first.where("n > 1"), [*keys]).where("id <> first.id or start <> first.start").select(
-        "id", "start", "count")
+    return found.join(firsts, [*keys]).where("id <> at.id or start <> at.start").select("id", "start", "count")
 
 
 def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -87,8 +90,10 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     repeated = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
     blocks = reusable(blocks.join(repeated, "anchor"))
 
-    firsts = blocks.groupBy("anchor", "block").agg(F.min(F.struct("id", "start", "count")).alias("at"))
-    contested = firsts.groupBy("anchor").count().where("count > 1").select("anchor")
+    firsts = _firsts(blocks, "anchor", "block")
+    # Anchors that stand in several blocks. Asking for the places lets this share the shuffle above.
+    contested = firsts.groupBy("anchor").agg(F.min("at").alias("low"), F.max("at").alias("high")).where(
+        "low < high").select("anchor")
     extend = firsts.join(contested, "anchor").groupBy("at.id").agg(
         F.collect_list(F.struct("at.start", "at.count")).alias("runs"))
 
@@ -108,7 +113,8 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
 
     single = documents.join(extend, "id").select("id", F.explode(passages("text", "runs")).alias("p")).select(
         "id", "p.start", F.lit(1).alias("count"), "p.one", "p.two")
-    return _later(blocks, "anchor", "block").unionByName(_later(single, "one", "two"))
+    return _later(blocks, firsts, "anchor", "block").unionByName(
+        _later(single, _firsts(single, "one", "two"), "one", "two"))
 
 
 def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
@@ -121,9 +127,11 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
     ``doc_id`` names a document: rows that repeat it and its text are one.
     """
     ship_package(documents.sparkSession)
-    # A key that is never null lets both joins below read one shuffle of the texts.
-    keyed = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    runs = repeated_passages(documents.select(keyed.alias("id"), "text"), min_words).groupBy("id").agg(
+    # With a key that is never null, and no other column to carry, all joins below read one shuffle of the texts.
+    no_id = F.lit(-(1 << 63))
+    rest = [c for c in documents.columns if c not in ("doc_id", "kept", "n_words", "n_removed")]
+    keyed = documents.select(F.coalesce("doc_id", no_id).alias("_document"), *rest)
+    runs = repeated_passages(keyed.select(F.col("_document").alias("id"), "text"), min_words).groupBy("id").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
 
     @F.arrow_udf("struct<kept: string, n_words: bigint, n_removed: bigint>")
@@ -147,7 +155,6 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
             [pa.array(kept, pa.binary()).cast(pa.string()), pa.array(n_words, pa.int64()),
              pa.array(n_removed, pa.int64())], ["kept", "n_words", "n_removed"])
 
-    rest = [c for c in documents.columns if c not in ("kept", "n_words", "n_removed")]
-    found = documents.select(*rest, keyed.alias("_document")).join(
-        runs.withColumnRenamed("id", "_document"), "_document", "left")
-    return found.withColumn("_kept", keep("text", "runs")).select(*rest, "_kept.*")
+    found = keyed.join(runs.withColumnRenamed("id", "_document"), "_document", "left")
+    return found.withColumn("_kept", keep("text", "runs")).select(
+        F.nullif("_document", no_id).alias("doc_id"), *rest, "_kept.*")
