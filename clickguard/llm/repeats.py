@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickguard.llm.words import Words, hash_words, mix, row_of, window_hashes
-from clickguard.session import reusable, ship_package
+from clickguard.session import new_work_path, ship_package
 
 ANCHOR_WORDS = 6
 
@@ -88,7 +88,10 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """
     blocks = _blocks(documents, min_words)
     repeated = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
-    blocks = reusable(blocks.join(repeated, "anchor"))
+    # As a table this takes a third of what a checkpoint would.
+    found = new_work_path(documents.sparkSession, "repeats")
+    blocks.join(repeated, "anchor").write.parquet(found)
+    blocks = documents.sparkSession.read.parquet(found)
 
     firsts = _firsts(blocks, "anchor", "block")
     # Anchors that stand in several blocks. Asking for the places lets this share the shuffle above.
@@ -97,7 +100,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     extend = firsts.join(contested, "anchor").groupBy("at.id").agg(
         F.collect_list(F.struct("at.start", "at.count")).alias("runs"))
 
-    @F.arrow_udf("array<struct<start: int, one: bigint, two: bigint>>")
+    @F.arrow_udf("array<struct<start: int, one: bigint, two: int>>")
     def passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
         words = hash_words(texts)
         one, two = passage_hashes(words.hash, min_words)
@@ -109,7 +112,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
         return pa.ListArray.from_arrays(
             np.searchsorted(row, np.arange(len(runs) + 1)).astype(np.int32),
             pa.StructArray.from_arrays([pa.array(start.astype(np.int32)), pa.array(one[at].view(np.int64)),
-                                        pa.array(two[at].view(np.int64))], ["start", "one", "two"]))
+                                        pa.array(two[at].astype(np.uint32).view(np.int32))], ["start", "one", "two"]))
 
     single = documents.join(extend, "id").select("id", F.explode(passages("text", "runs")).alias("p")).select(
         "id", "p.start", F.lit(1).alias("count"), "p.one", "p.two")
