@@ -18,11 +18,15 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Only an empty field without quotes is missing; "" is an empty string.
+    "nullValue": "\u0000",
+    "emptyValue": "",
     "mode": "PERMISSIVE",
 }
 
 # A quoted field: starts at a record start or after a comma.
-_QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"'
+# Possessive, so that long fields need no stack.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+"'
 
 
 def field_count(record: Column) -> Column:

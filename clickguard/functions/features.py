@@ -1,7 +1,7 @@
 """Column expressions over the space-separated feature string.
 
-All of these are built-in Spark expressions (regex, split, cast), so they
-run inside whole-stage code generation: no Python is involved in parsing.
+All of these are built-in Spark expressions (regex, split, cast): no Python
+is involved in parsing.
 
 Two readings of a feature string exist:
 
@@ -26,7 +26,7 @@ NUMBER_PATTERN = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 def good_features_pattern(dim: int = FEATURE_DIM) -> str:
     """Regex matching a whole feature string of exactly ``dim`` tokens."""
     token = f"(?:{NUMBER_PATTERN})?"
-    return f"^{token}(?: {token}){{{dim - 1}}}$"
+    return f"^{token}(?: {token}){{{dim - 1}}}\\z"
 
 
 def split_tokens(features: Column, dim: int = FEATURE_DIM) -> Column:
@@ -47,7 +47,7 @@ def split_tokens(features: Column, dim: int = FEATURE_DIM) -> Column:
 # string-to-double cast accepts exactly the token grammar above, so a
 # character check, a token count and the cast together decide validity
 # (``good_features_pattern`` states the same rule as one expression).
-FEATURE_CHARSET = r"^[-+0-9eE. ]*$"
+FEATURE_CHARSET = r"^[-+0-9eE. ]*\z"
 
 
 def parse_values(features: Column) -> Column:

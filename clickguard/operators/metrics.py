@@ -10,7 +10,7 @@ Plan shapes, chosen so nothing unaggregated lands in one task:
   aggregate rows into at most 201 grid buckets per group with map-side
   partial aggregation; the curve arithmetic then runs over those buckets.
 * Exact average precision groups rows by distinct score, cuts the score
-  axis into order-preserving ranges taken from quantiles, sums each range,
+  axis into order-preserving ranges, one per partition, sums each range,
   and finishes with a window partitioned by range, so the running sum is
   split across tasks however many distinct scores there are.
 """
@@ -24,10 +24,6 @@ from clickguard.config import BCE_EPSILON, GRID_EPSILON, GRID_SIZE, SWEEP_THRESH
 from clickguard.session import reusable
 
 
-# Upper bound on the number of score ranges used by average_precision.
-MAX_SCORE_RANGES = 200
-
-
 def _div0(num: Column, den: Column) -> Column:
     """num / den, or 0.0 when den is 0."""
     return F.when(den == 0, F.lit(0.0)).otherwise(num / den)
@@ -79,7 +75,7 @@ def metric_panel(df: DataFrame, by: tuple[str, ...] = (), threshold: float = 0.5
         F.coalesce(F.sum("cnt").over(w), F.lit(0)).alias("cnt_above"))
     inside = (F.col("b") >= 1) & (F.col("b") <= size - 1)
     # ROC: trapezoid between thresholds b-1 and b for every occupied bucket.
-    roc_num = F.when(inside, neg * (2 * F.col("pos_above") + F.col("pos"))).otherwise(F.lit(0))
+    roc_num = F.when(inside, neg.cast("double") * (2.0 * F.col("pos_above") + F.col("pos"))).otherwise(F.lit(0.0))
     # PR: Davis-Goadrich interpolation over the same segments.
     slope = F.col("pos") / F.col("cnt")
     intercept = F.col("pos_above") - slope * F.col("cnt_above")
@@ -197,16 +193,6 @@ def class_balance(df: DataFrame, y: str = "y", classes: tuple[int, ...] = (0, 1)
     return one.select(*by, F.inline(rows))
 
 
-def _range_bounds(scores: DataFrame, col: str, ranges: int) -> list[float]:
-    """Order-preserving cut points of the score axis (bounded: ranges - 1)."""
-    if ranges <= 1:
-        return []
-    probs = [k / ranges for k in range(1, ranges)]
-    row = scores.agg(F.percentile_approx(F.col(col), probs, 10000).alias("q")).first()
-    qs = row["q"] if row is not None and row["q"] is not None else []
-    return sorted(set(float(q) for q in qs))
-
-
 def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p: str = "p",
                       ranges: int | None = None) -> DataFrame:
     """Exact step-wise average precision per group; tied scores form one step.
@@ -214,22 +200,12 @@ def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p:
     AP = (1/P) * sum over distinct scores s (descending) of
     pos(s) * pos(>= s) / rows(>= s); null when P = 0.
     """
-    spark = df.sparkSession
-    if ranges is None:
-        # One range per shuffle partition, capped so the range id stays a
-        # short chain of comparisons.
-        ranges = min(MAX_SCORE_RANGES, max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "8"))))
     yc = F.col(y)
     scores = (df.select(*by, F.col(p).alias("_s"), (yc == 1).cast("long").alias("_pos"))
                 .groupBy(*by, "_s").agg(F.sum("_pos").alias("pos"), F.count(F.lit(1)).alias("cnt")))
-    # The distinct-score table is read twice (range bounds, then the sums).
-    scores = reusable(scores)
-    bounds = _range_bounds(scores, "_s", ranges)
-    # Range id grows with the score: number of cut points strictly below it.
-    rng = F.lit(0)
-    for b in bounds:
-        rng = rng + (F.col("_s") > F.lit(b)).cast("int")
-    scores = scores.withColumn("_r", rng)
+    # Partitions by score range, numbered in the order of the scores; saved, so that the numbers stay.
+    dealt = scores.repartitionByRange(ranges, "_s") if ranges else scores.repartitionByRange("_s")
+    scores = reusable(dealt.withColumn("_r", F.spark_partition_id()))
     sums = scores.groupBy(*by, "_r").agg(F.sum("pos").alias("rpos"), F.sum("cnt").alias("rcnt"))
     w_ranges = (Window.partitionBy(*by) if by else Window.partitionBy()) \
         .orderBy(F.col("_r").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -245,7 +221,7 @@ def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p:
         (F.col("cnt_off") + F.sum("cnt").over(w)).alias("cum_cnt"))
     total = steps.groupBy(*by).agg(
         F.sum("pos").alias("P"),
-        F.sum(F.col("pos") * F.col("cum_pos") / F.col("cum_cnt")).alias("num"))
+        F.sum(F.col("pos").cast("double") * F.col("cum_pos") / F.col("cum_cnt")).alias("num"))
     return total.select(*by, _divnull(F.col("num"), F.col("P").cast("double")).alias("average_precision"))
 
 

@@ -68,8 +68,9 @@ class ModelRegistry:
         return int(row[0])
 
     def next_version(self) -> int:
-        row = self.versions().agg(F.max("model_version")).first()
-        return 1 if row is None or row[0] is None else int(row[0]) + 1
+        """A number above all in either table, so layers of an aborted publish are never picked up."""
+        taken = self.versions().select("model_version").union(self.layers().select("model_version"))
+        return (taken.agg(F.max("model_version")).first()[0] or 0) + 1
 
     def version_row(self, version: int):
         rows = self.versions().where(F.col("model_version") == version).collect()
@@ -116,17 +117,21 @@ class ModelRegistry:
         """
         if not self.root:
             raise ModelError("this registry has no writable root")
+        if not all(np.isfinite(l.weights).all() and np.isfinite(l.bias).all() for l in model.layers):
+            raise ModelError("refusing to publish a model with weights that are not finite")
         version = self.next_version() if version is None else version
         layer_rows = [
             (version, k, l.in_dim, l.out_dim, l.activation,
              [float(v) for v in l.weights.ravel()], [float(v) for v in l.bias.ravel()])
             for k, l in enumerate(model.layers)
         ]
+        validate_layers({"model_version": version, "input_dim": model.input_dim},
+                        [dict(zip(MODEL_LAYERS_SCHEMA.names, row, strict=True)) for row in layer_rows])
         (self.spark.createDataFrame(layer_rows, MODEL_LAYERS_SCHEMA).coalesce(1)
              .write.mode("append").parquet(f"{self.root}/model_layers"))
         mean = None if model.feature_mean is None else [float(v) for v in model.feature_mean]
         scale = None if model.feature_scale is None else [float(v) for v in model.feature_scale]
-        version_row = [(version, preset, "ready", _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
+        version_row = [(version, preset, "ready", _dt.datetime.now(_dt.timezone.utc),
                         model.input_dim, model.output_kind, float(model.threshold), model.clip_limit,
                         mean, scale, model.input_name or EXPORT_INPUT_NAME,
                         model.output_name or EXPORT_OUTPUT_NAME)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickguard.config import LABELLED_FIELDS, VISIT_FIELDS
 from clickguard.functions.csv_fields import decode_record, field_count
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def message_problem(value: Column, expected_fields: int) -> Column:
@@ -30,10 +30,11 @@ def decode_messages(df: DataFrame, value_col: str = "value",
                     keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
     """Add decoded string fields and a ``problem`` column to raw records."""
     value = F.col(value_col)
+    # Only records of the right shape reach the CSV parser, which gives up on very many columns.
     return (df.select(*keep, value.alias("_value"))
-              .select(*keep, F.col("_value"),
-                      message_problem(F.col("_value"), len(fields)).alias("problem"),
-                      decode_record(F.col("_value"), fields).alias("_rec"))
+              .select(*keep, F.col("_value"), message_problem(F.col("_value"), len(fields)).alias("problem"))
+              .select(*keep, F.col("_value"), "problem",
+                      decode_record(F.when(F.col("problem").isNull(), F.col("_value")), fields).alias("_rec"))
               .select(*keep, "_value", "problem",
                       *[F.col("_rec")[f].alias(f) for f in fields]))
 
@@ -47,10 +48,10 @@ def decode_labelled_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line")
     n = field_count(line)
-    rec = decode_record(line, LABELLED_FIELDS)
+    rec = decode_record(F.when(n == len(LABELLED_FIELDS), line), LABELLED_FIELDS)
     decoded = lines.select("line_id", line.alias("line"), n.alias("_n"), rec.alias("_rec"))
     label_text = F.col("_rec")["label"]
-    label_ok = label_text.isNull() | label_text.rlike(INTEGER_PATTERN)
+    label_ok = label_text.isNull() | (label_text.rlike(INTEGER_PATTERN) & label_text.try_cast("int").isNotNull())
     reject = (F.when(F.col("line") == "", F.lit("empty_line"))
               .when(F.col("_n") != len(LABELLED_FIELDS), F.lit("wrong_field_count"))
               .when(~label_ok, F.lit("bad_label")))
