@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickguard.llm.words import slices
 from clickguard.session import ship_package
 
 #: Word hashes fall into 2 to this power buckets, each with one weight.
@@ -42,6 +43,14 @@ def count_by_row(row: np.ndarray, bucket: np.ndarray, n_rows: int) -> SparseRows
     return SparseRows(key & (N_BUCKETS - 1), count.astype(np.float64), first)
 
 
+def rows_in_slices(texts: pa.Array, make: Callable[[pa.Array], SparseRows]) -> SparseRows:
+    """Sparse rows of all texts, made slice by slice and held in half the space."""
+    parts = [make(part) for part in slices(texts)]
+    return SparseRows(np.concatenate([p.bucket.astype(np.int32) for p in parts]),
+                      np.concatenate([p.value.astype(np.float32) for p in parts]),
+                      np.concatenate([[0], np.cumsum(np.concatenate([np.diff(p.first) for p in parts]))]))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import BY_KIND, LOWER, hash_words, row_of
+from clickguard.llm.words import BY_KIND, LOWER, hash_words, row_of, slices
 from clickguard.session import reusable, ship_package
 
 #: Kinds of spans; ``term`` marks words that disclose a value of another kind.
@@ -124,7 +124,7 @@ def _scan(texts: pa.Array) -> pa.Array:
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """Number of documents that hold each word: (term, documents)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             words = hash_words(batch["text"], BY_KIND, LOWER)
             order = np.lexsort((row_of(words.first), words.hash))
             term, row = words.hash[order], row_of(words.first)[order]

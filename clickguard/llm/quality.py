@@ -17,11 +17,12 @@ from clickguard.llm.linear_text import (
     buckets,
     count_by_row,
     fit_in_one_task,
+    rows_in_slices,
     sigmoid,
     spread_sample,
     with_texts,
 )
-from clickguard.llm.words import BY_KIND, hash_words, row_of, sum_by_row, window_hashes
+from clickguard.llm.words import BY_KIND, hash_words, in_slices, row_of, sum_by_row, window_hashes
 from clickguard.session import ship_package
 
 
@@ -54,7 +55,7 @@ def ngram_shares(texts: pa.Array) -> SparseRows:
 def train_ftrl(texts: pa.Array, labels: np.ndarray, alpha: float = 20.0, beta: float = 0.01, l1: float = 0.001,
                passes: int = 2) -> np.ndarray:
     """Weights of all buckets, then the bias, after FTRL-proximal updates row by row."""
-    rows = ngram_shares(texts)
+    rows = rows_in_slices(texts, ngram_shares)
     z, squares = np.zeros(N_BUCKETS + 1), np.zeros(N_BUCKETS + 1)
     penalty = np.full(N_BUCKETS + 1, l1)
     penalty[-1] = 0.0
@@ -96,6 +97,7 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     model = spark.sparkContext.broadcast(weights if len(weights) else np.zeros(N_BUCKETS + 1, np.float32))
 
     @F.arrow_udf("double")
+    @in_slices
     def score(texts: pa.Array) -> pa.Array:
         single, pairs, first = ngram_buckets(texts)
         weight = model.value

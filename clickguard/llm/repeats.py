@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import Words, hash_words, mix, row_of, window_hashes
+from clickguard.llm.words import Words, hash_words, in_slices, mix, row_of, slices, window_hashes
 from clickguard.session import new_work_path, ship_package
 
 ANCHOR_WORDS = 6
@@ -57,7 +57,7 @@ def passage_hashes(hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, np.n
 
 def _blocks(documents: DataFrame, min_words: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             words = hash_words(batch["text"])
             start, count, anchor, block = anchored_blocks(words, min_words)
             row = row_of(words.first)[start]
@@ -101,6 +101,7 @@ def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
         F.collect_list(F.struct("at.start", "at.count")).alias("runs"))
 
     @F.arrow_udf("array<struct<start: int, one: bigint, two: int>>")
+    @in_slices
     def passages(texts: pa.Array, runs: pa.Array) -> pa.Array:
         words = hash_words(texts)
         one, two = passage_hashes(words.hash, min_words)
@@ -138,6 +139,7 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
         F.collect_list(F.struct("start", "count")).alias("runs"))
 
     @F.arrow_udf("struct<kept: string, n_words: bigint, n_removed: bigint>")
+    @in_slices
     def keep(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kept, n_words, n_removed = [], [], []
         for text, found in zip(texts, runs, strict=True):

@@ -20,11 +20,12 @@ from clickguard.llm.linear_text import (
     buckets,
     count_by_row,
     fit_in_one_task,
+    rows_in_slices,
     sigmoid,
     spread_sample,
     with_texts,
 )
-from clickguard.llm.words import BY_KIND, LOWER, hash_words, row_of, sum_by_row
+from clickguard.llm.words import BY_KIND, LOWER, hash_words, in_slices, row_of, sum_by_row
 from clickguard.session import ship_package
 
 #: Bytes of a word's beginning that count as a feature of their own, for inflected forms.
@@ -58,7 +59,7 @@ def train_positive_unlabelled(texts: pa.Array, positive: np.ndarray, prior: floa
     prior * R(toxic as clean)) under the logistic loss.  Where a batch drives
     the second part below zero, its gradient is reversed.
     """
-    rows = _keep_shared(word_rows(texts), positive == 1)
+    rows = _keep_shared(rows_in_slices(texts, word_rows), positive == 1)
     weights = np.zeros(N_BUCKETS + 1)
     weights[-1] = math.log(prior / (1 - prior))
     squares = np.full(N_BUCKETS + 1, 1e-6)
@@ -119,6 +120,7 @@ def score_toxicity(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     model = spark.sparkContext.broadcast(weights if len(weights) else np.zeros(N_BUCKETS + 1, np.float32))
 
     @F.arrow_udf("double")
+    @in_slices
     def score(texts: pa.Array) -> pa.Array:
         words = hash_words(texts, BY_KIND, LOWER, STEM_BYTES)
         weight, row = model.value, row_of(words.first)

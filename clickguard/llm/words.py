@@ -7,6 +7,8 @@ per byte instead of one Python call per word.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +34,24 @@ _BASE = 0x9E3779B97F4A7C15
 _SPAN = 1 << 16
 
 
+#: Texts whose words are held in memory at the same time.
+TEXTS_AT_ONCE = 512
+
+
+def slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
+    """Parts of an array or batch that bound how many words are held at once; at least one part."""
+    for at in range(0, max(1, len(rows)), TEXTS_AT_ONCE):
+        yield rows.slice(at, TEXTS_AT_ONCE)
+
+
+def in_slices(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """Let a function of Arrow columns work on one slice after the other."""
+    @wraps(function)
+    def sliced(*columns):
+        return pa.concat_arrays([function(*part) for part in zip(*map(slices, columns), strict=True)])
+    return sliced
+
+
 class Words(NamedTuple):
     """Byte range and hash of each word, of its first ``head`` bytes too where asked for.
 
