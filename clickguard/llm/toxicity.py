@@ -57,7 +57,8 @@ def train_positive_unlabelled(texts: pa.Array, positive: np.ndarray, prior: floa
 
     The risk is prior * R(toxic as toxic) + max(0, R(unlabelled as clean) -
     prior * R(toxic as clean)) under the logistic loss.  Where a batch drives
-    the second part below zero, its gradient is reversed.
+    the second part below zero, its gradient is reversed.  The result is the
+    mean over the second half of the passes, which evens out such steps.
     """
     rows = _keep_shared(rows_in_slices(texts, word_rows), positive == 1)
     weights = np.zeros(N_BUCKETS + 1)
@@ -73,7 +74,8 @@ def train_positive_unlabelled(texts: pa.Array, positive: np.ndarray, prior: floa
         chosen = rows.take(picked)
         return chosen, sigmoid(sum_by_row(weights[chosen.bucket], chosen.first) + weights[-1])
 
-    for _ in range(passes):
+    mean = np.zeros_like(weights)
+    for done in range(passes):
         for some_toxic, some in zip(np.array_split(random.permutation(toxic), n_batches),
                                     np.array_split(random.permutation(unlabelled), n_batches), strict=True):
             if not len(some_toxic):
@@ -93,7 +95,9 @@ def train_positive_unlabelled(texts: pa.Array, positive: np.ndarray, prior: floa
             step = rate / np.sqrt(squares)
             weights -= step * gradient
             weights[:-1] = np.sign(weights[:-1]) * np.maximum(np.abs(weights[:-1]) - l1 * step[:-1], 0)
-    return weights
+        if done >= passes // 2:
+            mean += weights
+    return mean / (passes - passes // 2)
 
 
 def fit_toxicity_classifier(documents: DataFrame, toxic: DataFrame, prior: float, max_toxic: int = 3_000,
