@@ -33,18 +33,23 @@ class ModelRegistry:
     ``base_dir`` holds ``model_versions.parquet`` and
     ``model_layers.parquet``; ``root`` (optional) receives new versions as
     ``model_versions/`` and ``model_layers/`` Parquet folders.
+    ``base_tables`` are the names of the base pair's files.
     """
 
     spark: SparkSession
     base_dir: str | None = None
     root: str | None = None
+    base_tables: tuple[str, str] = ("model_versions", "model_layers")
 
     # -- reading -----------------------------------------------------------
 
     def _read(self, name: str, schema) -> DataFrame:
         frames = []
         if self.base_dir:
-            frames.append(self.spark.read.schema(schema).parquet(table_path(self.base_dir, name)))
+            base = self.base_tables[name == "model_layers"]
+            # Cast, as the numbers of another registry may be wider.
+            frames.append(self.spark.read.parquet(table_path(self.base_dir, base)).select(
+                [F.col(f.name).cast(f.dataType) for f in schema]))
         if self.root and list_children(self.spark, f"{self.root}/{name}"):
             frames.append(self.spark.read.schema(schema).parquet(f"{self.root}/{name}"))
         if not frames:

@@ -179,12 +179,13 @@ def register_scorer(spark: SparkSession, model: NetworkModel, name: str = "score
 
 
 def score_versions(df: DataFrame, models: list[NetworkModel], features_col: str = "features",
-                   keep: tuple[str, ...] = ()) -> DataFrame:
+                   keep: tuple[str, ...] = (), version_col: str | None = None) -> DataFrame:
     """Score every row with every model in one pass over the input.
 
     Emits one row per (input row, model): the ``keep`` columns,
     ``model_version``, ``spam_probability`` and ``pred_label`` at that
-    model's own threshold.  Rows whose vector is null are left out.
+    model's own threshold.  Rows whose vector is null are left out.  With
+    ``version_col``, each row is scored only by the version named there.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -207,14 +208,15 @@ def score_versions(df: DataFrame, models: list[NetworkModel], features_col: str
             if col.null_count:
                 batch = batch.filter(pc.is_valid(col))
                 col = batch.column(feat_idx)
-            n = batch.num_rows
-            if n == 0:
-                continue
-            raw = col.flatten().to_numpy(zero_copy_only=False)
             for m in loaded:
+                rows = batch.filter(pc.equal(batch[version_col], m.version)) if version_col else batch
+                n = rows.num_rows
+                if n == 0:
+                    continue
+                raw = rows.column(feat_idx).flatten().to_numpy(zero_copy_only=False)
                 x = m.prepare_input(raw.reshape(n, m.input_dim))
                 p = spam_probability(forward(m.layers, x)[1])
-                cols = [batch.column(i) for i in keep_idx] + [
+                cols = [rows.column(i) for i in keep_idx] + [
                     pa.array(np.full(n, m.version, dtype=np.int32)), pa.array(p, type=pa.float64()),
                     pa.array((p > m.threshold).astype(np.int32), type=pa.int32(), mask=np.isnan(p))]
                 yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)

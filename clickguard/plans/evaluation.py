@@ -170,13 +170,14 @@ EPOCH_METRIC_PANEL_SQL = _panel_sql("split = 'validation'", "'validation'")
 
 
 def scored_usable(spark: SparkSession, data_dir: str, version: int | None = None,
-                  split: str | None = "test", outputs: tuple[str, ...] = ("spam_probability",)) -> DataFrame:
-    """Usable visits with split, y and p from a registered model.
+                  split: str | None = "test", outputs: tuple[str, ...] = ("spam_probability",),
+                  registry: ModelRegistry | None = None) -> DataFrame:
+    """Usable visits with split, y and p from a registered model, by default of the registry in ``data_dir``.
 
     The split filter is applied before scoring, so only the rows that are
     evaluated pass through the forward pass.
     """
-    model = ModelRegistry(spark, base_dir=data_dir).load(version)
+    model = (registry or ModelRegistry(spark, base_dir=data_dir)).load(version)
     ann = usable_examples(labelled_visits(spark, data_dir))
     # Filter on cheap columns only; rows whose features do not parse have
     # null values and are left out by the scorer.
