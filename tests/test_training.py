@@ -112,6 +112,19 @@ def test_resumed_fit_equals_uninterrupted_fit(spark, prepared):
     assert [h["val_prc"] for h in full.history] == pytest.approx([h["val_prc"] for h in resumed.history])
 
 
+def test_a_fit_is_not_resumed_with_other_shards(prepared):
+    prep, work = prepared
+    saves = f"{work}/shard-saves"
+    DenseClassifier(PRESETS["shallow"], epochs=1, shards=2, checkpoint_dir=saves).fit(prep.split("train"))
+    with pytest.raises(ValueError, match="2 shards"):
+        DenseClassifier(PRESETS["shallow"], epochs=2, shards=3, checkpoint_dir=saves).fit(prep.split("train"))
+
+
+def test_the_data_alone_decide_the_number_of_shards():
+    shallow = DenseClassifier(PRESETS["shallow"])
+    assert [shallow._n_shards(n) for n in (0, 10_000, 65_536, 100_000_000)] == [1, 1, 2, 3051]
+
+
 def test_early_stopping_history_laws(spark, prepared):
     result = _fit(prepared, epochs=6, patience=2)
     hist = result.history
