@@ -1,16 +1,19 @@
 """Personal data and the terms that give it away.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers.
-Beside them, corpus-wide co-occurrence shows which words near such a value
-reveal it: a word discloses a value when knowing the word tells nearly as
-much about it as the value itself would, measured as pointwise mutual
-information against the value's own information content.
+Beside them, corpus-wide co-occurrence shows which words reveal such a value:
+a word discloses a value when knowing that a document holds the word tells
+nearly as much about the value as the value itself would, measured as
+pointwise mutual information against the value's own information content.
+Disclosing words are marked wherever they stand, in any document.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickguard.llm.words import BY_KIND, LOWER, hash_words, row_of, slices
+from clickguard.llm.words import BY_KIND, LOWER, hash_words, mix, row_of, slices, text_buffers, window_hashes
 from clickguard.session import reusable, ship_package
 
 #: Kinds of spans; ``term`` marks words that disclose a value of another kind.
@@ -32,10 +35,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_WORD = re.compile(r"[A-Za-z0-9\x80-\U0010ffff]+")
 
-#: Words on either side of a value that may give it away, and how far away in characters they can begin.
-NEAR_WORDS, NEAR_CHARS = 5, 80
+#: Terms are runs of letters, digits and non-ASCII bytes.
+_TERMS = (BY_KIND == 1).astype(np.uint8)
+
+#: Each salt gives one sketch of a text; copies with few changes agree in at least one of them.
+_SALTS = np.array([0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D0], np.uint64)
+_SKETCHES = ("a", "b", "c")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -78,54 +84,50 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def nearby_words(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """(entity, term, start, end, context) for the words around each value.
-
-    Entity, term and context are hashes; the context is that of all words
-    around the value together, so that copies of a text count once.
-    """
-    out = []
-    for start, kind, end in spans:
-        low = max([0, *(e for _, _, e in spans if e <= start)], default=0)
-        high = min([len(text), *(s for s, _, _ in spans if s >= end)], default=len(text))
-        before = [m for m in _WORD.finditer(text, max(low, start - NEAR_CHARS), start)][-NEAR_WORDS:]
-        after = [m for m in _WORD.finditer(text, end, min(high, end + NEAR_CHARS))][:NEAR_WORDS]
-        around = [(m.start(), m.end()) for m in before + after]
-        if around:
-            terms = hash_words(pa.array([text[a:b] for a, b in around]), BY_KIND, LOWER).hash.view(np.int64).tolist()
-            entity = _signed(f"{kind}:{text[start:end]}")
-            context = _signed(repr(terms))
-            out += [(entity, t, a, b, context) for t, (a, b) in zip(terms, around, strict=True)]
-    return out
-
-
 def _signed(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-_SPAN = "struct<start: int, kind: int, end: int>"
-_NEAR = "struct<entity: bigint, term: bigint, start: int, end: int, context: bigint>"
-
+def values_with_terms(documents: DataFrame) -> DataFrame:
+    """One row per document with personal data: (entities, terms, a, b, c).
 
-def _scan(texts: pa.Array) -> pa.Array:
-    spans, near = [], []
-    for text in texts.to_pylist():
-        found = find_personal_data(text or "")
-        spans.append([dict(zip(("start", "kind", "end"), s, strict=True)) for s in found])
-        near.append([dict(zip(("entity", "term", "start", "end", "context"), n, strict=True))
-                     for n in nearby_words(text or "", found)])
-    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
-    word = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32()),
-                      ("context", pa.int64())])
-    return pa.StructArray.from_arrays([pa.array(spans, pa.list_(span)), pa.array(near, pa.list_(word))],
-                                      ["spans", "near"])
+    ``entities`` and ``terms`` are hashes of the distinct values and of the
+    distinct words outside them.  ``a``, ``b`` and ``c`` are minima over the
+    hashes of all runs of five words, by which copies are told.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole)):
+            entities, others = [], []
+            for text in batch["text"].to_pylist():
+                if found := find_personal_data(text or ""):
+                    entities.append(list({_signed(f"{kind}:{text[a:b]}") for a, kind, b in found}))
+                    others.append(_without(text, found))
+            words = hash_words(pa.array(others, pa.string()), _TERMS, LOWER)
+            each = [words.hash[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
+            runs = [window_hashes(h, min(5, len(h))) if len(h) else np.zeros(1, np.uint64) for h in each]
+            sketches = [pa.array([int(mix(r ^ salt).min().view(np.int64)) for r in runs], pa.int64())
+                        for salt in _SALTS]
+            yield pa.record_batch([pa.array(entities, pa.list_(pa.int64())),
+                                   pa.array([np.unique(h).view(np.int64) for h in each], pa.list_(pa.int64())),
+                                   *sketches], ["entities", "terms", *_SKETCHES])
+
+    return documents.select("text").mapInArrow(
+        scan, "entities array<bigint>, terms array<bigint>, a bigint, b bigint, c bigint")
+
+
+def _without(text: str, spans: list[tuple[int, int, int]]) -> str:
+    out, done = [], 0
+    for start, _, end in spans:
+        out.append(text[done:start])
+        done = max(done, end)
+    return " ".join([*out, text[done:]])
 
 
 def document_frequencies(documents: DataFrame) -> DataFrame:
     """Number of documents that hold each word: (term, documents)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
-            words = hash_words(batch["text"], BY_KIND, LOWER)
+            words = hash_words(batch["text"], _TERMS, LOWER)
             order = np.lexsort((row_of(words.first), words.hash))
             term, row = words.hash[order], row_of(words.first)[order]
             new = np.ones(len(term), bool)
@@ -137,23 +139,66 @@ def document_frequencies(documents: DataFrame) -> DataFrame:
         F.sum("n").alias("documents"))
 
 
-def disclosing_terms(near: DataFrame, documents: DataFrame, least_disclosure: float = 0.9,
-                     least_contexts: int = 3) -> DataFrame:
-    """Pairs (entity, term) in which the term reveals the entity.
+def _several_texts() -> Column:
+    """Whether the rows of a group come from texts that are no copies of each other."""
+    return (F.min("a") != F.max("a")) & (F.min("b") != F.max("b")) & (F.min("c") != F.max("c"))
+
+
+def disclosing_terms(documents: DataFrame, least_disclosure: float = 0.9) -> DataFrame:
+    """Terms that reveal a value anywhere in the corpus: (term).
 
-    ``near`` has (doc_id, entity, term, context).  A pair counts if it stands
-    in ``least_contexts`` different contexts and the term carries
-    ``least_disclosure`` of the entity's information content.
+    Term and value count as met when one document holds both, however far
+    apart.  The term must carry ``least_disclosure`` of the value's
+    information content.  Rare words reach that by chance, so the meetings
+    must also be too many for chance to bring about with any term of the
+    vocabulary, and lie in texts that are no copies of each other.
     """
-    n = F.lit(float(max(1, documents.count())))
-    pairs = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"),
-                                               F.count_distinct("doc_id").alias("both"))
-    entities = near.groupBy("entity").agg(F.count_distinct("doc_id").alias("alone"))
-    likely = pairs.where(F.col("contexts") >= least_contexts).join(entities, "entity")
+    held = reusable(values_with_terms(documents))
+    values = held.select(F.explode("entities").alias("entity"), "terms", *_SKETCHES)
+    entities = values.groupBy("entity").agg(F.count("*").alias("alone"), _several_texts().alias("several")).where(
+        "several").drop("several")
+    pairs = reusable(values.join(entities, "entity").select(
+        "entity", "alone", F.explode("terms").alias("term"), *_SKETCHES).groupBy("entity", "alone", "term").agg(
+        F.count("*").alias("both"), _several_texts().alias("several")).where("several").drop("several"))
+    if pairs.isEmpty():
+        return pairs.select("term")
+    n = F.lit(float(documents.count()))
+    frequencies = reusable(document_frequencies(documents).where("documents > 1"))
     information = F.log2(n / F.col("alone"))
     mutual = F.log2(n * F.col("both") / (F.col("alone") * F.col("documents")))
-    return likely.join(document_frequencies(documents), "term").where(
-        mutual >= least_disclosure * information).select("entity", "term")
+    return pairs.join(frequencies, "term").where(
+        (mutual >= least_disclosure * information)
+        & (F.col("both") * information >= F.log2(F.lit(float(frequencies.count()))))).select("term").distinct()
+
+
+def find_spans(texts: pa.Array, terms: np.ndarray) -> list[list[tuple[int, int, int]]]:
+    """(start, kind, end) of all values and of the given terms outside them, for each text; ``terms`` are sorted."""
+    found = [find_personal_data(text or "") for text in texts.to_pylist()]
+    words = hash_words(texts, _TERMS, LOWER)
+    if not len(terms) or not len(words.hash):
+        return found
+    hashes = words.hash.view(np.int64)
+    hits = np.flatnonzero(terms[np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)] == hashes)
+    if len(hits):
+        data, offsets = text_buffers(texts)
+        characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+        rows = row_of(words.first)[hits]
+        first = characters[offsets[rows]]
+        places: dict[int, list[tuple[int, int]]] = {}
+        for row, start, end in zip(rows.tolist(), (characters[words.start[hits]] - first).tolist(),
+                                   (characters[words.end[hits]] - first).tolist(), strict=True):
+            places.setdefault(row, []).append((start, end))
+        for row, spans in places.items():
+            starts = [s for s, _, _ in found[row]]
+            ends = [0, *accumulate((e for _, _, e in found[row]), max)]
+            found[row] = sorted(found[row] + [(a, TERM, b) for a, b in spans if ends[bisect_left(starts, b)] <= a])
+    return found
+
+
+def _terms_of(documents: DataFrame) -> np.ndarray:
+    """Disclosing terms in order, 8 bytes each, to be sent to every task."""
+    ship_package(documents.sparkSession)
+    return np.sort(disclosing_terms(documents).toArrow()["term"].to_numpy())
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -161,17 +206,18 @@ def personal_spans(documents: DataFrame) -> DataFrame:
 
     ``spans`` holds (start, kind, end) in order, in characters, with ``kind``
     a position in KINDS and the end exclusive.  Null and empty texts have
-    none.  Terms are looked for next to the values that they disclose.
+    none.  Terms are marked wherever they stand, also in documents without
+    the value that they disclose.
     """
-    ship_package(documents.sparkSession)
-    scan = F.arrow_udf(_scan, f"struct<spans: array<{_SPAN}>, near: array<{_NEAR}>>")
-    scanned = reusable(documents.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"))
-    near = scanned.where(F.size("near") > 0).select("doc_id", F.inline("near"))
-    terms = near.join(disclosing_terms(near, documents), ["entity", "term"]).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", F.lit(TERM).alias("kind"), "end")).alias("terms"))
-    none = F.array().cast(f"array<{_SPAN}>")
-    return scanned.join(terms, "doc_id", "left").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", none))).alias("spans"))
+    terms = _terms_of(documents)
+    span = pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())])
+
+    @F.arrow_udf("array<struct<start: int, kind: int, end: int>>")
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("start", "kind", "end"), s, strict=True)) for s in spans]
+                         for part in slices(texts) for spans in find_spans(part, terms)], pa.list_(span))
+
+    return documents.select("doc_id", scan("text").alias("spans"))
 
 
 def count_kind(spans: str, kind: str) -> Column:
@@ -190,22 +236,20 @@ def sanitise(documents: DataFrame) -> DataFrame:
 
     Overlapping spans are replaced as one, under the kind of the first.
     """
-    spans = personal_spans(documents).where(F.size("spans") > 0).dropDuplicates(["doc_id"]).withColumnRenamed(
-        "spans", "_spans")
+    terms = _terms_of(documents)
 
     @F.arrow_udf("string")
-    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        return pa.array([text if not found else _replaced(text, found)
-                         for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True)], pa.string())
+    def replace(texts: pa.Array) -> pa.Array:
+        return pa.array([_replaced(text, spans) if spans else text for part in slices(texts)
+                         for text, spans in zip(part.to_pylist(), find_spans(part, terms), strict=True)], pa.string())
 
-    changed = documents.join(spans, "doc_id", "left")
-    return changed.withColumn("text", replace("text", "_spans")).select(*documents.columns)
+    return documents.withColumn("text", replace("text"))
 
 
-def _replaced(text: str, spans: list[dict]) -> str:
+def _replaced(text: str, spans: list[tuple[int, int, int]]) -> str:
     out, done = [], 0
-    for span in spans:
-        if span["start"] >= done:
-            out += [text[done:span["start"]], f"<{KINDS[span['kind']]}>"]
-        done = max(done, span["end"])
+    for start, kind, end in spans:
+        if start >= done:
+            out += [text[done:start], f"<{KINDS[kind]}>"]
+        done = max(done, end)
     return "".join([*out, text[done:]])

@@ -152,6 +152,19 @@ def test_terms_that_disclose_a_value_are_replaced_with_it(spark):
     assert all("Xanthippe" not in found[i] and "wrote from <email>" in found[i] for i in range(8, 14))
 
 
+def test_disclosing_terms_are_found_far_from_the_value_and_without_it(spark):
+    """The person and the address are made up for the test."""
+    texts = [f"Xanthippe {words(150, k)} xa@mail.example {words(8, k + 50)}" for k in (20, 21)]
+    texts += [f"é {words(9, 70)} XANTHIPPE, {words(9, 71)}"] + [words(30, k) for k in range(100, 400)]
+    copy = f"Quillonius {words(60, 80)} qu@mail.example"
+    texts += [copy, copy]
+    found = {r.doc_id: r.text for r in pii.sanitise(documents(spark, texts)).collect()}
+    assert all(found[i].startswith("<term> w") and "<email>" in found[i] for i in (0, 1))
+    assert found[2] == texts[2].replace("XANTHIPPE", "<term>")
+    assert [found[i] for i in range(3, 303)] == texts[3:303]
+    assert found[303] == found[304] == copy.replace("qu@mail.example", "<email>")
+
+
 def test_packing_keeps_every_token_once(spark):
     path = packing.os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken"
     texts = ODD + ["Two  spaces.  Here", " lead and trail ", "\n\n the end."]
