@@ -86,13 +86,14 @@ def _prior_weight(groups: DataFrame) -> float:
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], least_good: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block); columns of these names are replaced.
 
-    A rule decides where one fits.  Pages that rules decide are the labelled
-    outcomes; of the others, those are blocked whose host very likely has
-    less than ``least_good`` good pages.
+    A rule decides where one fits.  Pages decided by a rule for a whole host
+    are the labelled outcomes; a rule for some paths says nothing about the
+    host's other pages.  Of the pages without a rule, those are blocked whose
+    host very likely has less than ``least_good`` good pages.
     """
     rule, decided = matching_rule(rules)
     judged = with_url_parts(pages).withColumn("rule", rule).withColumn("verdict", decided)
-    good = F.when(F.col("verdict").isNotNull(), (F.col("verdict") == "allow").cast("int"))
+    good = F.when(F.col("rule").rlike("^[^/]*/?$"), (F.col("verdict") == "allow").cast("int"))
     hosts = host_reputation(judged.select("host", good.alias("good"))).select(
         "host", F.when(F.col("high") < least_good, "block").otherwise("allow").alias("_by_host"))
     return judged.join(hosts, "host", "left").withColumn("verdict", F.coalesce("verdict", "_by_host")).select(

@@ -208,6 +208,14 @@ def test_urls_follow_the_longest_rule_then_the_host(spark):
     assert len(found) == len(urls)
 
 
+def test_rules_for_paths_say_nothing_about_the_rest_of_a_host(spark):
+    rules = [("good.example", "/", "allow"), ("mixed.test", "/ads/", "block")]
+    urls = ["http://mixed.test/ads/1"] * 40 + ["http://good.example/"] * 5 + ["http://mixed.test/news"]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in host_reputation.judge_urls(rows, rules).collect()}
+    assert (found[0], found[45]) == ("block", "allow")
+
+
 def test_classifiers_learn_and_score_odd_rows(spark):
     """The rude word is made up."""
     texts = ODD + [words(40, k) + (" grumblefool" if k % 4 == 0 else "") for k in range(600)]
