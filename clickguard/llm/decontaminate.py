@@ -1,8 +1,8 @@
-"""Benchmark items inside training documents, found by spaced seeds.
+"""Benchmark items inside training documents, found by short seeds.
 
-A seed is the hash of some of the words in a short span; a fixed mask says
-which.  Words that the mask skips may differ, so items are found although
-single words were substituted.  Every hit is verified by comparing the whole
+A seed is the hash of a few consecutive words.  Its length follows from how
+many words of an item may differ: however they are spread, so many words in a
+row stay the same somewhere.  Every hit is verified by comparing the whole
 item with the document word by word at the place that the hit gives.
 """
 
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from clickguard.session import reusable
 
-#: Which words of a span count for a seed.
-MASKS = ("110110011", "101101101")
-SPAN = len(MASKS[0])
+#: Items of at most so many words must stand in a document unchanged; no seed is longer.
+LONGEST_SEED = 8
 
 #: Seeds broadcast at once, about 64 MB; larger benchmarks are matched block by block.
 SEEDS_PER_BLOCK = 1_000_000
@@ -27,7 +26,14 @@ def word_hashes(text: str) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _with_seeds(rows: DataFrame) -> DataFrame:
+def seed_words(n: Column, least_overlap: float) -> Column:
+    """Words in a row that stay the same in ``n`` words wherever the allowed substitutions fall."""
+    changed = F.floor(n * (1 - least_overlap) + 1e-9)
+    kept = F.ceil((n - changed) / (changed + 1))
+    return F.when(n <= LONGEST_SEED, n).otherwise(F.greatest(F.lit(1), F.least(F.lit(LONGEST_SEED), kept))).cast("int")
+
+
+def _with_seeds(rows: DataFrame, lengths: list[int]) -> DataFrame:
     """One row per seed: the columns of ``rows``, the first word ``at`` and the ``seed``.
 
     Explodes the words first and hashes them afterwards, so that the hashing
@@ -35,9 +41,8 @@ def _with_seeds(rows: DataFrame) -> DataFrame:
     the array's size in a filter below, which would split every text twice.
     """
     spans = rows.select(*rows.columns, F.posexplode_outer("words").alias("at", "_word")).where(
-        F.col("at") <= F.size("words") - SPAN)
-    seeds = [F.xxhash64(F.lit(mask), *[F.get("words", F.col("at") + k) for k, bit in enumerate(mask) if bit == "1"])
-             for mask in MASKS]
+        F.col("at") <= F.size("words") - min(lengths))
+    seeds = [F.xxhash64(F.lit(n), *[F.get("words", F.col("at") + k) for k in range(n)]) for n in lengths]
     return spans.select(*rows.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
@@ -46,34 +51,38 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_overl
 
     One row for each document and item, with the best overlap: the share of
     the item's words that stand in the document in the same order without
-    gaps.  Case and punctuation don't count.  Items shorter than the seed
-    span are too common to prove anything and match nothing, like empty and
-    null texts.
+    gaps.  Case and punctuation don't count.  Items of up to LONGEST_SEED
+    words must stand there unchanged.  Single words are too common to prove
+    anything and match nothing, like empty and null texts.
     """
-    items = benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") >= SPAN)
-    seeds = reusable(_with_seeds(items.withColumn("item", F.col("words"))).select(
-        "seed", "item_id", F.col("at").alias("item_at"), "item"))
+    items = reusable(benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 1).select(
+        "*", seed_words(F.size("words"), least_overlap).alias("length"), F.col("words").alias("item")))
+    lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [LONGEST_SEED]
+    seeds = None
+    for n in lengths:
+        some = _with_seeds(items.where(F.col("length") == n), [n]).select(
+            "seed", "item_id", F.col("at").alias("item_at"), "item")
+        seeds = some if seeds is None else seeds.union(some)
+    seeds = reusable(seeds)
     blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
-    texts = _with_seeds(documents.select("doc_id", word_hashes("text").alias("words")))
-    shift = F.col("at") - F.col("item_at")
+    texts = _with_seeds(documents.select("doc_id", word_hashes("text").alias("words")), lengths)
+    first_word, item_words = F.col("at") - F.col("item_at"), F.size("item")
+
+    def same(k: Column) -> Column:
+        return F.when(F.get("words", first_word + k) == F.get("item", k), 1).otherwise(0)
+
+    # Of the seeds in a stretch without changes, the first one stands for all.
+    begins = ~F.coalesce(F.get("words", F.col("at") - 1) == F.get("item", F.col("item_at") - 1), F.lit(False))
+    positions = F.sequence(F.lit(0), item_words - 1)
+    overlap = F.aggregate(positions, F.lit(0), lambda n, k: n + same(k)) / item_words
     found = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
-        hits = texts.join(F.broadcast(part), "seed").select(
-            "doc_id", "item_id", shift.alias("first_word"), "item",
-            F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item")).alias("passage"))
+        hits = texts.join(F.broadcast(part), "seed").where(begins).where(overlap >= least_overlap).select(
+            "doc_id", "item_id", F.struct(overlap.alias("overlap"), (-first_word).alias("back"),
+                                          item_words.alias("item_words")).alias("place"))
         found = hits if found is None else found.union(hits)
-    # Many seeds hit the same place; it is verified once, after they have met.
-    places = found.groupBy("doc_id", "item_id", "first_word").agg(
-        F.first("item").alias("item"), F.first("passage").alias("passage"))
-    missing = F.greatest(-F.col("first_word"), F.lit(0))
-    same = F.aggregate(F.sequence(F.lit(0), F.size("item") - 1), F.lit(0), lambda n, k: n + F.when(
-        (k >= missing) & (F.get("passage", k - missing) == F.get("item", k)), 1).otherwise(0))
-    overlaps = places.select("doc_id", "item_id", (same / F.size("item")).alias("overlap"),
-                             (-F.col("first_word")).alias("back"), F.size("item").alias("item_words"))
-    return overlaps.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("overlap", "back", "item_words")).alias("best")).where(
-        F.col("best.overlap") >= least_overlap).select(
+    return found.groupBy("doc_id", "item_id").agg(F.max("place").alias("best")).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.item_words", "best.overlap")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -115,6 +116,19 @@ def test_leaks_are_found_with_substitutions_and_nothing_else(spark):
     assert decontaminate.drop_contaminated(documents(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_short_items_are_found_whichever_words_changed(spark):
+    texts, expected = [], set()
+    items = {n: words(n, 200 + n, 10**6).split() for n in (3, 8, 9, 10, 15)}
+    for n, item in items.items():
+        for changed in combinations(range(n), n // 5 if n > 8 else 0):
+            expected.add((len(texts), n))
+            texts.append(" ".join(["before", *("other" if k in changed else w for k, w in enumerate(item)), "after"]))
+    texts.append(" ".join(items[8][:7]))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_top_k_matches_all_scores_with_ties(spark):
     rng = np.random.default_rng(0)
     vectors = rng.integers(-3, 4, (300, 8))
