@@ -16,6 +16,9 @@ from clickguard.session import reusable
 #: Items of at most so many words must stand in a document unchanged; no seed is longer.
 LONGEST_SEED = 8
 
+#: A passage of so many words of an item counts as a leak by itself, whatever share of the item it is.
+PASSAGE_WORDS = 30
+
 #: Seeds broadcast at once, about 64 MB; larger benchmarks are matched block by block.
 SEEDS_PER_BLOCK = 1_000_000
 
@@ -46,17 +49,25 @@ def _with_seeds(rows: DataFrame, lengths: list[int]) -> DataFrame:
     return spans.select(*rows.columns, "at", F.explode(F.array(*seeds)).alias("seed"))
 
 
+def _slide(n: Column, change: Column) -> Column:
+    now = n["now"] + change
+    return F.struct(now.alias("now"), F.greatest(n["most"], now).alias("most"))
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_overlap: float = 0.8) -> DataFrame:
     """Benchmark items that documents contain: (doc_id, item_id, first_word, item_words, overlap).
 
     One row for each document and item, with the best overlap: the share of
     the item's words that stand in the document in the same order without
-    gaps.  Case and punctuation don't count.  Items of up to LONGEST_SEED
+    gaps.  An item counts as contained if ``least_overlap`` of it stand there,
+    or of any PASSAGE_WORDS consecutive words of it; the overlap of a long item
+    can thus be lower.  Case and punctuation don't count.  Items of up to LONGEST_SEED
     words must stand there unchanged.  Single words are too common to prove
     anything and match nothing, like empty and null texts.
     """
+    whole, passage = (seed_words(n, least_overlap) for n in (F.size("words"), F.lit(PASSAGE_WORDS)))
     items = reusable(benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 1).select(
-        "*", seed_words(F.size("words"), least_overlap).alias("length"), F.col("words").alias("item")))
+        "*", F.when(F.size("words") <= PASSAGE_WORDS, whole).otherwise(F.least(whole, passage)).alias("length"), F.col("words").alias("item")))
     lengths = sorted(r.length for r in items.select("length").distinct().collect()) or [LONGEST_SEED]
     seeds = None
     for n in lengths:
@@ -66,26 +77,37 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_overl
     seeds = reusable(seeds)
     blocks = max(1, -(-seeds.count() // SEEDS_PER_BLOCK))
     texts = _with_seeds(documents.select("doc_id", word_hashes("text").alias("words")), lengths)
-    first_word, item_words = F.col("at") - F.col("item_at"), F.size("item")
+    shift, item_words = F.col("at") - F.col("item_at"), F.size("item")
+    missing = F.greatest(-F.col("first_word"), F.lit(0))
 
     def same(k: Column) -> Column:
-        return F.when(F.get("words", first_word + k) == F.get("item", k), 1).otherwise(0)
+        return F.when(F.get("passage", k - missing) == F.get("item", k), 1).otherwise(0)
 
     # Of the seeds in a stretch without changes, the first one stands for all.
     begins = ~F.coalesce(F.get("words", F.col("at") - 1) == F.get("item", F.col("item_at") - 1), F.lit(False))
     positions = F.sequence(F.lit(0), item_words - 1)
     overlap = F.aggregate(positions, F.lit(0), lambda n, k: n + same(k)) / item_words
+    # Same words among the last PASSAGE_WORDS, and the most so far.
+    most = F.aggregate(positions, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")), lambda n, k: _slide(
+        n, same(k) - F.when(k >= PASSAGE_WORDS, same(k - PASSAGE_WORDS)).otherwise(0)), lambda n: n["most"])
+    leaked = (overlap >= least_overlap) | (
+        (item_words > PASSAGE_WORDS) & (overlap * item_words >= least_overlap * PASSAGE_WORDS - 1e-9)
+        & (most / PASSAGE_WORDS >= least_overlap))
     found = None
     for block in range(blocks):
         part = seeds.where(F.pmod(F.hash("seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
-        hits = texts.join(F.broadcast(part), "seed").where(begins).where(overlap >= least_overlap).select(
-            "doc_id", "item_id", F.struct(overlap.alias("overlap"), (-first_word).alias("back"),
-                                          item_words.alias("item_words")).alias("place"))
+        # A generator, unlike a plain column, keeps the comparison from moving into the join,
+        # where it would have every seed carry a copy of its whole text.
+        hits = texts.join(F.broadcast(part), "seed").where(begins).select("doc_id", "item_id", "item", F.inline(F.array(
+            F.struct(shift.alias("first_word"),
+                     F.slice("words", F.greatest(shift, F.lit(0)) + 1, item_words).alias("passage")))))
+        hits = hits.where(leaked).select("doc_id", "item_id", F.struct(
+            overlap.alias("overlap"), (-F.col("first_word")).alias("back"), item_words.alias("item_words")).alias("place"))
         found = hits if found is None else found.union(hits)
     return found.groupBy("doc_id", "item_id").agg(F.max("place").alias("best")).select(
         "doc_id", "item_id", (-F.col("best.back")).alias("first_word"), "best.item_words", "best.overlap")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least_overlap: float = 0.8) -> DataFrame:
-    """Keep the documents that contain no benchmark item, rows without ``doc_id`` among them."""
+    """Keep the documents that contain no benchmark item or long passage of one, rows without ``doc_id`` among them."""
     return documents.join(find_benchmark_items(documents, benchmark, least_overlap), "doc_id", "left_anti")

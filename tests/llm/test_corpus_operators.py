@@ -129,6 +129,17 @@ def test_short_items_are_found_whichever_words_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_long_passages_of_an_item_are_leaks(spark):
+    item = words(59, 300, 10**6).split()
+    part = item[7:52]
+    part[20] = "other"
+    texts = [f"{words(20, 301)} {' '.join(part)} {words(20, 302)}", " ".join(item[:45]), " ".join(item[14:]),
+             " ".join(item[:20])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.first_word, round(r.overlap * 59)) for r in found} == {(0, 13, 44), (1, 0, 45), (2, -14, 45)}
+
+
 def test_top_k_matches_all_scores_with_ties(spark):
     rng = np.random.default_rng(0)
     vectors = rng.integers(-3, 4, (300, 8))
