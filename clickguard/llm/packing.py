@@ -9,6 +9,7 @@ monotone queue holds the ends from which a sequence can still begin.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections import deque
@@ -73,13 +74,19 @@ class PieceTokenizer:
 
     The tokenizer splits texts before each single space, so pieces with
     the space before them can be encoded by themselves; texts with two spaces in a row are encoded whole.
+    So are texts that hold an added token, such as an end-of-text mark, which has an id of its own.  Added
+    tokens are read from the .json file of the same name beside the ranks, if there is one.
     """
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.ends_sentence = np.zeros(max(ranks.values()) + 2, bool)
+        self.added = {}
+        if os.path.exists(description := os.path.splitext(path)[0] + ".json"):
+            with open(description, encoding="utf-8") as file:
+                self.added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
+        self.ends_sentence = np.zeros(max(*ranks.values(), *self.added.values()) + 2, bool)
         self.ends_sentence[[i for t, i in ranks.items() if t.rstrip(b"\"')")[-1:] in (b".", b"!", b"?", b"\n")]] = True
         self._forget()
 
@@ -93,6 +100,10 @@ class PieceTokenizer:
             self._forget()
         first, pieces = [], []
         for text in texts:
+            if any(token in text for token in self.added):
+                first.append(self.encoding.encode(text, allowed_special="all"))
+                pieces.append([])
+                continue
             one, *rest = [text] if "  " in text else text.split(" ")
             first.append(self.encoding.encode_ordinary(one))
             pieces.append(rest)

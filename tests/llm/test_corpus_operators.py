@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickguard.llm import (
     decontaminate,
@@ -206,6 +207,15 @@ def test_packing_keeps_every_token_once(spark):
     assert ((in_place.cumsum() - rows.length).sort_index() == rows.offset.sort_index()).all()
 
 
+def test_added_tokens_in_a_text_get_their_own_id():
+    folder = packing.os.environ["TOKENIZER_DIR"]
+    plain = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    texts = ["<|endoftext|>", "one two\n <|endoftext|> three", "a<|endoftext|><|endoftext|>  b", "no <|end|> mark"]
+    found = packing.PieceTokenizer(f"{folder}/byte_bpe_50k.tiktoken").encode(texts)
+    assert [ids.tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert found[0].tolist() == [50256]
+
+
 def test_best_cuts_cost_least():
     ends, costs = np.array([3, 5, 9, 10, 14, 17]), np.array([0, 2, 0, 1, 0, 0])
 
