@@ -19,6 +19,13 @@ from clickguard.session import reusable
 #: Each level with the one that supplies its prior.
 LEVELS = (("suffix", "everything"), ("domain", "suffix"), ("host", "domain"))
 
+#: Suffixes of two labels under which sites register their domains.
+TWO_LABEL_SUFFIXES = (
+    "ac.jp", "ac.nz", "ac.uk", "ac.za", "co.id", "co.il", "co.in", "co.jp", "co.kr", "co.nz", "co.th", "co.uk", "co.za",
+    "com.ar", "com.au", "com.br", "com.cn", "com.co", "com.hk", "com.mx", "com.my", "com.pl", "com.sg", "com.tr",
+    "com.tw", "com.ua", "com.vn", "edu.au", "edu.cn", "gov.au", "gov.br", "gov.cn", "gov.in", "gov.uk", "ne.jp",
+    "net.au", "net.br", "net.cn", "net.nz", "or.jp", "or.kr", "org.au", "org.br", "org.cn", "org.nz", "org.uk", "org.za")
+
 
 def with_url_parts(pages: DataFrame) -> DataFrame:
     """Add ``host`` (A-Z lower-cased) and ``path``; both are empty without a url or a ``://`` in it."""
@@ -49,10 +56,14 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     ``low`` and ``high`` are ``z`` posterior standard deviations away.
     """
     labels = F.split("host", r"\.")
+
+    def last(n: Column) -> Column:
+        return F.array_join(F.slice(labels, -F.least(F.size(labels), n), n), ".")
+
+    in_suffix = F.when(last(F.lit(2)).isin(*TWO_LABEL_SUFFIXES), 2).otherwise(1)
     counts = reusable(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(
         F.sum(F.col("good").cast("long")), F.lit(0)).alias("k")).select(
-        "*", F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), 2), ".").alias("domain"),
-        F.element_at(labels, -1).alias("suffix"), F.lit("").alias("everything")))
+        "*", last(in_suffix + 1).alias("domain"), last(in_suffix).alias("suffix"), F.lit("").alias("everything")))
     overall = counts.agg(((F.sum("k") + 1) / (F.sum("n") + 2)).alias("rate")).first().rate or 0.5
     above = counts.select("everything").distinct().withColumn("rate", F.lit(overall))
     for level, parent in LEVELS:

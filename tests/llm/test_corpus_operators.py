@@ -251,6 +251,13 @@ def test_rules_for_paths_say_nothing_about_the_rest_of_a_host(spark):
     assert (found[0], found[45]) == ("block", "allow")
 
 
+def test_sites_under_a_suffix_of_two_labels_are_told_apart(spark):
+    outcomes = [(f"{h}.bad.co.uk", 0) for h in "abc"] * 20 + [(f"{h}.good.co.uk", 1) for h in "abc"] * 20
+    rows = spark.createDataFrame([*outcomes, ("new.bad.co.uk", None), ("new.good.co.uk", None)], "host string, good int")
+    rate = {r.host: r.rate for r in host_reputation.host_reputation(rows).collect()}
+    assert rate["new.bad.co.uk"] < 0.3 and rate["new.good.co.uk"] > 0.7
+
+
 def test_classifiers_learn_and_score_odd_rows(spark):
     """The rude word is made up."""
     texts = ODD + [words(40, k) + (" grumblefool" if k % 4 == 0 else "") for k in range(600)]
