@@ -177,43 +177,48 @@ def clip_values(values: Column, lo: float = -CLIP_LIMIT, hi: float = CLIP_LIMIT)
 # Mini-batches
 # --------------------------------------------------------------------------
 
-def row_fingerprint(*cols: Column, seed: int = SPLIT_SEED) -> Column:
+def row_fingerprint(*cols: str | Column, seed: int = SPLIT_SEED) -> Column:
     """Deterministic 64-bit hash of a row's content."""
     return F.xxhash64(F.lit(seed), *cols)
 
 
-# Copies of one row dealt out by a single task, at most.
-COPIES_PER_CHUNK = 65536
+# Copies of one row that are written out at a time.
+COPIES_AT_ONCE = 65536
+
+
+def _deal(counted: DataFrame, fingerprint: Column, shards: int) -> DataFrame:
+    """Deal the ``copies`` of each row round-robin over the shards: one row per shard that gets some, with ``n``.
+
+    Copy j of a row goes to shard ``(fingerprint + j) mod shards``, so a row
+    repeated many times never lands in one shard.
+    """
+    ahead = F.explode(F.sequence(F.lit(0), F.least("copies", F.lit(shards)).cast("int") - 1))
+    return (counted.select("*", fingerprint.alias("_fp"), ahead.alias("_ahead"))
+            .withColumn("shard", F.pmod(F.pmod("_fp", F.lit(shards)) + F.col("_ahead"), F.lit(shards)).cast("int"))
+            .withColumn("n", F.ceil((F.col("copies") - F.col("_ahead")) / F.lit(shards)))
+            .drop("_ahead", "copies"))
 
 
 def with_shards(df: DataFrame, shards: int, seed: int = SPLIT_SEED,
                 content: tuple[str, ...] = ("uuid", "label", "features")) -> DataFrame:
-    """Add ``shard`` in 0..shards-1 from the row's content, not its position.
-
-    Copies of one row are dealt round-robin over the shards (copy j of a
-    row goes to shard ``(hash + j) mod shards``), so a row repeated many
-    times never lands in one shard.  Copies are counted with map-side
-    partial aggregation, and large counts are split into chunks spread
-    over tasks before they are expanded again.  The result depends only on
-    the rows, never on how the input is partitioned.
+    """Rows in one partition per ``shard`` (0..shards-1), with a ``row_key`` to order them by.
+
+    Both follow from the rows alone, never from how the input is partitioned.
+    Copies are counted with map-side partial aggregation, travel as one row
+    per shard and are written out only there; each has a key of its own, so
+    they don't follow one another.
     """
-    cols = [F.col(c) for c in content]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    n_chunks = F.ceil(F.col("_copies") / F.lit(COPIES_PER_CHUNK)).cast("int")
-    chunks = (counted.select(*content, "_copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk"))
-                     .repartition(row_fingerprint(*cols, F.col("_chunk"), seed=seed)))
-    first = F.col("_chunk") * COPIES_PER_CHUNK
-    last = F.least(first + COPIES_PER_CHUNK, F.col("_copies")) - 1
-    copies = chunks.select(*content, F.explode(F.sequence(first, last)).alias("_copy"))
-    fp = row_fingerprint(*cols, seed=seed)
-    return copies.select(*content, F.pmod(fp + F.col("_copy"), F.lit(shards)).cast("int").alias("shard"))
+    counted = df.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
+    dealt = _deal(counted, row_fingerprint(*content, seed=seed), shards).repartitionById(shards, "shard")
+    begins = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(COPIES_AT_ONCE))).alias("_begin")
+    some = F.sequence("_begin", F.least(F.col("_begin") + COPIES_AT_ONCE, F.col("n")) - 1)
+    return (dealt.select("*", begins).select("*", F.explode(some).alias("_copy"))
+                 .select(*content, "shard", F.xxhash64("_fp", "_copy").alias("row_key")))
 
 
-def epoch_order_key(epoch: int, shuffle: bool, seed: int = SPLIT_SEED,
-                    content: tuple[str, ...] = ("uuid", "label", "features")) -> Column:
-    """Order of rows within a shard for one epoch; fixed when not shuffling."""
-    salt = F.lit(epoch if shuffle else -1)
-    return F.xxhash64(F.lit(seed), salt, *[F.col(c) for c in content])
+def epoch_order_key(epoch: int, shuffle: bool, seed: int = SPLIT_SEED) -> Column:
+    """Order of :func:`with_shards` rows within a shard for one epoch; fixed when not shuffling."""
+    return F.xxhash64(F.lit(seed), F.lit(epoch), "row_key") if shuffle else F.col("row_key")
 
 
 def minibatch_sizes(df: DataFrame, batch_size: int, shards: int, epoch: int,
@@ -222,9 +227,12 @@ def minibatch_sizes(df: DataFrame, batch_size: int, shards: int, epoch: int,
 
     Within a shard rows are ordered by :func:`epoch_order_key` and cut into
     consecutive batches, so batch sizes depend only on each shard's row
-    count: every batch is full except a smaller last one.
+    count: every batch is full except a smaller last one.  Counting needs
+    the rows' fingerprints only, so no feature vector is shuffled.
     """
-    counts = with_shards(df, shards, seed).groupBy("shard").agg(F.count(F.lit(1)).alias("n"))
+    prints = df.select(row_fingerprint("uuid", "label", "features", seed=seed).alias("fingerprint"))
+    counted = prints.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("copies"))
+    counts = _deal(counted, F.col("fingerprint"), shards).groupBy("shard").agg(F.sum("n").alias("n"))
     n_batches = F.ceil(F.col("n") / F.lit(batch_size)).cast("int")
     batches = counts.select("shard", "n", F.explode(F.sequence(F.lit(0), n_batches - 1)).alias("batch_no"))
     rows = F.least(F.lit(batch_size), F.col("n") - F.col("batch_no") * F.lit(batch_size))
@@ -232,20 +240,6 @@ def minibatch_sizes(df: DataFrame, batch_size: int, shards: int, epoch: int,
                           rows.cast("bigint").alias("rows"))
 
 
-def assign_minibatches(df: DataFrame, batch_size: int, shards: int, epoch: int,
-                       shuffle: bool, seed: int = SPLIT_SEED) -> DataFrame:
-    """Per-row assignment: adds shard, order_key and batch_no.
-
-    The window is partitioned by shard, which is exactly the unit one
-    training task consumes.
-    """
-    from pyspark.sql import Window
-    sharded = with_shards(df, shards, seed).withColumn(
-        "order_key", epoch_order_key(epoch, shuffle, seed))
-    w = Window.partitionBy("shard").orderBy("order_key", "uuid", "label", "features")
-    return sharded.withColumn("batch_no", ((F.row_number().over(w) - 1) / batch_size).cast("int"))
-
-
 # --------------------------------------------------------------------------
 # Whole preparation jobs
 # --------------------------------------------------------------------------

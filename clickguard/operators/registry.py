@@ -5,11 +5,15 @@ layer rows first and its version row second, so a reader that sees a
 ``ready`` version also sees all of its layers.  A registry may sit on top
 of a read-only base pair (for example a shared catalogue) with new
 versions appended under its own root.
+
+Several jobs may publish at once: each claims its number with a file that
+only one of them can create, and writes into folders of its own.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import EXPORT_INPUT_NAME, EXPORT_OUTPUT_NAME, FEATURE_DIM
 from clickguard.operators.network import Layer, NetworkModel
-from clickguard.session import list_children
+from clickguard.session import create_once, finish_once, list_children
 from clickguard.sources.tables import MODEL_LAYERS_SCHEMA, MODEL_VERSIONS_SCHEMA, table_path
 
 
@@ -32,7 +36,7 @@ class ModelRegistry:
 
     ``base_dir`` holds ``model_versions.parquet`` and
     ``model_layers.parquet``; ``root`` (optional) receives new versions as
-    ``model_versions/`` and ``model_layers/`` Parquet folders.
+    Parquet folders below ``model_versions/`` and ``model_layers/``.
     ``base_tables`` are the names of the base pair's files.
     """
 
@@ -51,7 +55,8 @@ class ModelRegistry:
             frames.append(self.spark.read.parquet(table_path(self.base_dir, base)).select(
                 [F.col(f.name).cast(f.dataType) for f in schema]))
         if self.root and list_children(self.spark, f"{self.root}/{name}"):
-            frames.append(self.spark.read.schema(schema).parquet(f"{self.root}/{name}"))
+            frames.append(self.spark.read.schema(schema).option("recursiveFileLookup", "true")
+                          .parquet(f"{self.root}/{name}"))
         if not frames:
             return self.spark.createDataFrame([], schema)
         out = frames[0]
@@ -66,6 +71,12 @@ class ModelRegistry:
         """Layer rows; repeated copies of a (version, layer) pair collapse."""
         return self._read("model_layers", MODEL_LAYERS_SCHEMA).dropDuplicates(["model_version", "layer_no"])
 
+    def ready_versions(self) -> dict[int, int]:
+        """Ready versions, each with the time it was created in microseconds."""
+        rows = self.versions().where(F.col("status") == "ready").select(
+            "model_version", F.unix_micros("created_at")).distinct()
+        return dict(map(tuple, rows.collect()))
+
     def latest_ready_version(self) -> int:
         row = self.versions().where(F.col("status") == "ready").agg(F.max("model_version")).first()
         if row is None or row[0] is None:
@@ -114,36 +125,57 @@ class ModelRegistry:
 
     # -- publishing --------------------------------------------------------
 
-    def publish(self, model: NetworkModel, preset: str, version: int | None = None) -> int:
+    def claim_version(self, owner: str) -> int:
+        """The next free number, kept for ``owner`` from now on; an owner that asks again gets the same one."""
+        claims = f"{self.root}/claims"
+        if list_children(self.spark, claims):
+            mine = self.spark.read.text(claims, wholetext=True).where(F.col("value") == owner)
+            row = mine.select(F.col("_metadata.file_name").cast("int")).first()
+            if row:
+                return row[0]
+        version = self.next_version()
+        while not create_once(self.spark, f"{claims}/{version}", owner):
+            version += 1
+        return version
+
+    def publish(self, model: NetworkModel, preset: str, owner: str | None = None) -> int:
         """Append a fitted model as the next version and return its number.
 
         Layer rows are written and committed before the version row, so
-        no reader sees a ready version with missing layers.
+        no reader sees a ready version with missing layers.  ``owner`` names
+        the job behind the model: called again after a stop, it completes the
+        version it had begun, and adds no second one.
         """
         if not self.root:
             raise ModelError("this registry has no writable root")
+        if not model.layers:
+            raise ModelError("refusing to publish an empty model")
         if not all(np.isfinite(l.weights).all() and np.isfinite(l.bias).all() for l in model.layers):
             raise ModelError("refusing to publish a model with weights that are not finite")
-        version = self.next_version() if version is None else version
-        layer_rows = [
-            (version, k, l.in_dim, l.out_dim, l.activation,
-             [float(v) for v in l.weights.ravel()], [float(v) for v in l.bias.ravel()])
-            for k, l in enumerate(model.layers)
-        ]
-        validate_layers({"model_version": version, "input_dim": model.input_dim},
-                        [dict(zip(MODEL_LAYERS_SCHEMA.names, row, strict=True)) for row in layer_rows])
-        (self.spark.createDataFrame(layer_rows, MODEL_LAYERS_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/model_layers"))
-        mean = None if model.feature_mean is None else [float(v) for v in model.feature_mean]
-        scale = None if model.feature_scale is None else [float(v) for v in model.feature_scale]
-        version_row = [(version, preset, "ready", _dt.datetime.now(_dt.timezone.utc),
-                        model.input_dim, model.output_kind, float(model.threshold), model.clip_limit,
-                        mean, scale, model.input_name or EXPORT_INPUT_NAME,
-                        model.output_name or EXPORT_OUTPUT_NAME)]
-        (self.spark.createDataFrame(version_row, MODEL_VERSIONS_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(f"{self.root}/model_versions"))
+        layers = [(k, l.in_dim, l.out_dim, l.activation, l.weights.ravel().tolist(), l.bias.ravel().tolist())
+                  for k, l in enumerate(model.layers)]
+        validate_layers({"model_version": "to publish", "input_dim": model.input_dim},
+                        [dict(zip(MODEL_LAYERS_SCHEMA.names[1:], row, strict=True)) for row in layers])
+        version = self.claim_version(owner or uuid.uuid4().hex)
+        self._append("model_layers", version, [(version, *row) for row in layers], MODEL_LAYERS_SCHEMA)
+        mean, scale = (None if a is None else np.asarray(a, np.float64).tolist()
+                       for a in (model.feature_mean, model.feature_scale))
+        self._append("model_versions", version, [(
+            version, preset, "ready", _dt.datetime.now(_dt.timezone.utc), model.input_dim, model.output_kind,
+            float(model.threshold), model.clip_limit, mean, scale, model.input_name or EXPORT_INPUT_NAME,
+            model.output_name or EXPORT_OUTPUT_NAME)], MODEL_VERSIONS_SCHEMA)
         return version
 
+    def _append(self, name: str, version: int, rows: list, schema) -> None:
+        """Write a version's rows into a folder of its own, unless they stand there already."""
+        finish_once(self.spark, f"{self.root}/{name}/{version}", lambda folder: self.spark.createDataFrame(
+            rows, schema).coalesce(1).write.parquet(folder))
+
+
+def serving_registry(spark: SparkSession, data_dir: str, root: str | None = None) -> ModelRegistry:
+    """The registry of the models that serve the topic, with new versions below ``root``."""
+    return ModelRegistry(spark, base_dir=data_dir, root=root, base_tables=("served_models", "served_layers"))
+
 
 def validate_layers(meta, rows: list, input_dim: int | None = None) -> list[Layer]:
     """Check a version's layers and turn them into :class:`Layer` objects.

@@ -263,6 +263,15 @@ def evaluate_latest_model_by_split(spark: SparkSession, data_dir: str) -> DataFr
         "split", "rows", *PANEL_COLUMNS, "roc_auc", "pr_auc", "average_precision", "loss")
 
 
+def score_test_rows(spark: SparkSession, data_dir: str, registry: ModelRegistry, versions: list[int]) -> DataFrame:
+    """(y, model_version, p, pred_label) of the usable test rows under each version, in one pass over them."""
+    ann = usable_examples(labelled_visits(spark, data_dir))
+    test = (ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
+               .select(F.col("label").alias("y"), "values"))
+    return M.reusable(score_versions(test, [registry.load(v) for v in versions], "values", keep=("y",))
+                      .withColumnRenamed("spam_probability", "p"))
+
+
 def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ready version on the test split: accuracy at its threshold, areas, AP.
 
@@ -275,12 +284,7 @@ def evaluate_all_model_versions(spark: SparkSession, data_dir: str) -> DataFrame
     if not versions:
         return spark.createDataFrame([], "model_version int, preset string, rows bigint, accuracy double, "
                                          "roc_auc double, pr_auc double, average_precision double")
-    models = [registry.load(v) for v in versions]
-    ann = usable_examples(labelled_visits(spark, data_dir))
-    test = (ann.where(valid_label(F.col("label")) & (F.col("split") == "test"))
-               .select(F.col("label").alias("y"), "values"))
-    scored = M.reusable(score_versions(test, models, "values", keep=("y",))
-                        .withColumnRenamed("spam_probability", "p"))
+    scored = score_test_rows(spark, data_dir, registry, versions)
     acc = scored.groupBy("model_version").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg((F.col("pred_label") == F.col("y")).cast("double")).alias("accuracy"))

@@ -10,17 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import monitoring
-from clickguard.operators.registry import ModelError, ModelRegistry
+from clickguard.operators.registry import ModelError, serving_registry
 from clickguard.operators.scoring import score_raw, score_versions, with_valid_features
 from clickguard.plans.evaluation import scored_usable
 from clickguard.sources.csv_records import decode_messages
 from clickguard.sources.tables import visit_messages
 
 
-def serving_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
-    return ModelRegistry(spark, base_dir=data_dir, base_tables=("served_models", "served_layers"))
-
-
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages of the right shape with their fields, arrival time and the digest of their value."""
     decoded = decode_messages(visit_messages(spark, data_dir), keep=("msg_offset", "arrival_ts"))

@@ -21,7 +21,7 @@ from clickguard.config import CLIP_LIMIT, FEATURE_DIM, SPLIT_SEED
 from clickguard.functions.features import valid_label
 from clickguard.functions.splits import split_hash, split_name
 from clickguard.operators import prepare as P
-from clickguard.session import checkpoint_root, new_work_path
+from clickguard.session import checkpoint_root, finish_once, new_work_path
 from clickguard.sources.tables import labelled_visits
 
 # --------------------------------------------------------------------------
@@ -232,6 +232,9 @@ def clip_standardised_features(spark: SparkSession, data_dir: str, lo: float = -
     return std.select("uuid", "split", "label", P.clip_values(F.col("features"), lo, hi).alias("features"))
 
 
+_SCALER_SCHEMA = "feature_mean array<double>, feature_scale array<double>, clip_limit double, n bigint"
+
+
 @dataclass
 class PreparedExamples:
     """Outputs of the shallow preparation, written below ``root``."""
@@ -254,29 +257,33 @@ def prepare_shallow(spark: SparkSession, visits: DataFrame, out_dir: str,
     Writes ``examples`` (partitioned by split), ``quarantine`` (unusable
     rows with reason) and ``scaler`` (means, scales and clip limit) below
     ``out_dir``.  The written examples are read back, so training and
-    evaluation never recompute the parse.
+    evaluation never recompute the parse.  A folder that an earlier call
+    finished is read as it is.
     """
     P._check_on_bad(on_bad)
-    ann = P.usable_examples(visits, dim)
-    if on_bad == "fail":
-        ann = P.fail_on_unusable(ann)
-    # Parse once: the scaler, the quarantine and the examples all read the
-    # checkpointed annotation (shared storage under spark.checkpoint.dir).
-    checkpoint_root(spark)
-    ann = ann.checkpoint(eager=True)
-    scaler = _scaler_for(ann, dim)
-    quarantine = ann.where(F.col("reason").isNotNull()).select(
-        "uuid", "visit_time", "user_id", "item_id", "features", "label", "reason")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    (P.shallow_examples(ann, scaler, clip)
-        .write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/examples"))
-    spark.createDataFrame(
-        [(list(scaler.mean), list(scaler.scale), float(clip), scaler.n)],
-        "feature_mean array<double>, feature_scale array<double>, clip_limit double, n bigint",
-    ).coalesce(1).write.mode("errorifexists").parquet(f"{out_dir}/scaler")
+
+    def write(folder: str) -> None:
+        ann = P.usable_examples(visits, dim)
+        if on_bad == "fail":
+            ann = P.fail_on_unusable(ann)
+        # Parse once: the scaler, the quarantine and the examples all read the
+        # checkpointed annotation (shared storage under spark.checkpoint.dir).
+        checkpoint_root(spark)
+        ann = ann.checkpoint(eager=True)
+        scaler = _scaler_for(ann, dim)
+        ann.where(F.col("reason").isNotNull()).select(
+            "uuid", "visit_time", "user_id", "item_id", "features", "label", "reason").write.parquet(f"{folder}/quarantine")
+        P.shallow_examples(ann, scaler, clip).write.partitionBy("split").parquet(f"{folder}/examples")
+        spark.createDataFrame([(list(scaler.mean), list(scaler.scale), float(clip), scaler.n)], _SCALER_SCHEMA) \
+            .coalesce(1).write.parquet(f"{folder}/scaler")
+
+    finish_once(spark, out_dir, write)
     examples = spark.read.schema(P.EXAMPLE_SCHEMA).parquet(f"{out_dir}/examples")
+    saved = spark.read.schema(_SCALER_SCHEMA).parquet(f"{out_dir}/scaler").first()
     return PreparedExamples(out_dir, examples.select("uuid", "split", "label", "features"),
-                            spark.read.parquet(f"{out_dir}/quarantine"), scaler, clip)
+                            spark.read.parquet(f"{out_dir}/quarantine"),
+                            P.ScalerModel(tuple(saved.feature_mean), tuple(saved.feature_scale), saved.n),
+                            saved.clip_limit)
 
 
 def prepare_shallow_examples(spark: SparkSession, data_dir: str, on_bad: str = "drop",

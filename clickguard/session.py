@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -123,6 +125,44 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file; false if it exists already, also when several callers try at the same time."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.mkdirs(jpath.getParent())
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system checks and creates in two steps; the operating system does it in one.
+        try:
+            with open(jpath.toUri().getPath(), "x", encoding="utf-8") as out:
+                out.write(text)
+            return True
+        except FileExistsError:
+            return False
+    try:
+        out = fs.create(jpath, False)
+    except Py4JJavaError:
+        if fs.exists(jpath):
+            return False
+        raise
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def finish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill ``folder``, unless an earlier call finished that.
+
+    It writes below a hidden name of its own, which then becomes ``folder``:
+    what a stopped call left behind is ignored and never taken for a result.
+    """
+    if not path_exists(spark, folder):
+        parent, name = folder.rsplit("/", 1)
+        attempt = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+        write(attempt)
+        if not rename_path(spark, attempt, folder):
+            raise RuntimeError(f"could not move {attempt} to {folder}")
+    return folder
 
 
 _SHIPPED: set[str] = set()

@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickguard.operators import metrics as M
 from clickguard.operators.network import Layer, flatten, flatten_grads, loss_and_gradients, unflatten
+from clickguard.operators.prepare import with_shards
 from clickguard.operators.registry import ModelRegistry
+from clickguard.operators.scoring import score
 from clickguard.operators.training import PRESETS, DenseClassifier, initial_layers, loss_gradient, with_preset
 from clickguard.plans import training as tr
 from clickguard.plans.preparation import prepare_shallow
@@ -78,9 +81,7 @@ def test_one_shard_is_sequential_minibatch_adam(spark, prepared):
     prep, _ = prepared
     preset = with_preset("shallow", keep_probs=None, shuffle=False)
     fitted = DenseClassifier(preset, epochs=1, shards=1).fit(prep.split("train"))
-    from clickguard.operators.prepare import epoch_order_key, with_shards
-    rows = (with_shards(prep.split("train").select("uuid", "label", "features"), 1)
-            .withColumn("_o", epoch_order_key(1, False)).orderBy("_o", "uuid", "label", "features").collect())
+    rows = with_shards(prep.split("train"), 1).orderBy("row_key").collect()
     x = np.array([r["features"] for r in rows])
     y = np.array([r["label"] for r in rows], dtype=float)
     layers = initial_layers(75, preset, 42)
@@ -120,9 +121,53 @@ def test_a_fit_is_not_resumed_with_other_shards(prepared):
         DenseClassifier(PRESETS["shallow"], epochs=2, shards=3, checkpoint_dir=saves).fit(prep.split("train"))
 
 
-def test_the_data_alone_decide_the_number_of_shards():
-    shallow = DenseClassifier(PRESETS["shallow"])
-    assert [shallow._n_shards(n) for n in (0, 10_000, 65_536, 100_000_000)] == [1, 1, 2, 3051]
+def test_shards_share_every_minibatch(prepared):
+    """Three shards equal plain NumPy steps on a third of each batch, averaged after every fourth step."""
+    prep, _ = prepared
+    preset = with_preset("shallow", keep_probs=None, shuffle=False, batch_size=200)
+    fitted = DenseClassifier(preset, epochs=1, shards=3, sync_every_steps=4).fit(prep.split("train"))
+    rows = with_shards(prep.split("train"), 3).orderBy("shard", "row_key").collect()
+    parts = [[r for r in rows if r.shard == s] for s in range(3)]
+    portions = [67, 67, 66]
+    layers = initial_layers(75, preset, 42)
+    shapes, acts = [(l.in_dim, l.out_dim) for l in layers], [l.activation for l in layers]
+    states = [np.stack([flatten(layers), *np.zeros((2, flatten(layers).size))])] * 3
+    steps = max(-(-len(part) // n) for part, n in zip(parts, portions))
+    for first in range(0, steps, 4):
+        seen = [0, 0, 0]
+        for s, (part, n) in enumerate(zip(parts, portions)):
+            for t in range(first, min(first + 4, steps)):
+                some = part[t * n:(t + 1) * n]
+                if some:
+                    vec, m, v = states[s]
+                    _, g, _ = loss_and_gradients(unflatten(vec, shapes, acts), np.array([r.features for r in some]),
+                                                 np.array([r.label for r in some], float))
+                    g = flatten_grads(g)
+                    m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+                    vec = vec - preset.lr * (m / (1 - 0.9 ** (t + 1))) / (
+                        np.sqrt(v / (1 - 0.999 ** (t + 1))) + preset.adam_epsilon)
+                    states[s], seen[s] = np.stack([vec, m, v]), seen[s] + len(some)
+        states = [sum(state * n for state, n in zip(states, seen)) / sum(seen)] * 3
+    assert np.allclose(flatten(fitted.model.layers), states[0][0], rtol=1e-9, atol=1e-12)
+
+
+def test_more_shards_than_rows_of_a_batch_are_refused(prepared):
+    with pytest.raises(ValueError, match="share"):
+        _fit(prepared, shards=2049)
+
+
+@pytest.mark.slow
+def test_quality_does_not_fall_with_size(spark):
+    """Default settings on ten copies of the rows under new ids: 240,000 training rows, three epochs."""
+    visits = labelled_visits(spark, sf_dir("sf0.1"))
+    prep = prepare_shallow(spark, visits, new_work_path(spark, "one"))
+    copies = spark.range(10).withColumnRenamed("id", "copy")
+    many = prep.split("train").crossJoin(copies).withColumn("uuid", F.expr("uuid || '-' || copy"))
+    model = DenseClassifier().fit(many).model
+    scored = score(prep.split("test").select(F.col("label").alias("y"), "features"), model, "features",
+                   ("spam_probability",), apply_scaler=False).withColumnRenamed("spam_probability", "p")
+    assert M.roc_auc(scored).first()["roc_auc"] >= 0.75
+    assert M.average_precision(scored).first()["average_precision"] >= 0.40
 
 
 def test_early_stopping_history_laws(spark, prepared):
@@ -206,7 +251,7 @@ def test_failed_versions_are_refused(spark):
 @pytest.mark.slow
 def test_shallow_quality_on_enough_data(spark):
     """Test ROC area and AP clear the bar once epochs x rows reaches 700,000."""
-    metrics, _, _ = tr.train_shallow(spark, sf_dir("sf0.1"), epochs=30)
+    metrics = tr.train_shallow_model(spark, sf_dir("sf0.1"), epochs=30)
     test = metrics.where(F.col("split") == "test").first()
     assert test["roc_auc"] >= 0.75
     assert test["average_precision"] >= 0.40
@@ -238,16 +283,6 @@ def test_first_layer_scaling_standardises_initial_preactivations():
     assert np.allclose(z_scaled, z_plain)
 
 
-def test_spark_side_averaging_equals_driver_side(spark, prepared, monkeypatch):
-    """Many shards are summed by Spark; the result equals adding them on the driver."""
-    from clickguard.operators import training as T
-    prep, _ = prepared
-    on_spark = DenseClassifier(PRESETS["shallow"], epochs=2, shards=40).fit(prep.split("train"))
-    monkeypatch.setattr(T, "DRIVER_AVERAGE_MAX_SHARDS", 1000)
-    on_driver = DenseClassifier(PRESETS["shallow"], epochs=2, shards=40).fit(prep.split("train"))
-    assert np.allclose(flatten(on_spark.model.layers), flatten(on_driver.model.layers), rtol=1e-9, atol=1e-12)
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_gradient_query_matches_sql(spark, folder):
     from tests.conftest import odd_dir
@@ -261,7 +296,6 @@ def test_gradient_query_matches_sql(spark, folder):
 
 def test_copies_of_one_row_are_dealt_across_shards(spark):
     """A row repeated 1,000 times spreads evenly; the deal ignores partitioning."""
-    from clickguard.operators.prepare import with_shards
     # Made-up rows: one heavily repeated example and a few distinct ones.
     rows = [("hot", 1, [0.5, 1.0])] * 1000 + [(f"u{i}", i % 2, [float(i), 0.0]) for i in range(20)]
     df = spark.createDataFrame(rows, "uuid string, label int, features array<double>")
@@ -276,10 +310,11 @@ def test_copies_of_one_row_are_dealt_across_shards(spark):
 
 
 def test_averaging_rounds_with_one_shard_change_nothing(spark, prepared):
-    """With one shard, averaging after every batch equals averaging once per epoch."""
+    """With one shard, averaging after every batch equals averaging once per epoch, if the order stays the same."""
     prep, _ = prepared
-    once = DenseClassifier(PRESETS["shallow"], epochs=2, shards=1).fit(prep.split("train"))
-    often = DenseClassifier(PRESETS["shallow"], epochs=2, shards=1, sync_every_steps=1).fit(prep.split("train"))
+    preset = with_preset("shallow", shuffle=False)
+    once = DenseClassifier(preset, epochs=2, shards=1).fit(prep.split("train"))
+    often = DenseClassifier(preset, epochs=2, shards=1, sync_every_steps=1).fit(prep.split("train"))
     assert np.allclose(flatten(once.model.layers), flatten(often.model.layers), rtol=1e-12, atol=1e-15)
     assert once.history[-1]["loss"] == pytest.approx(often.history[-1]["loss"], rel=1e-12)
 
