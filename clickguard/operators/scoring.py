@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -222,3 +222,32 @@ def score_versions(df: DataFrame, models: list[NetworkModel], features_col: str
                 yield pa.RecordBatch.from_arrays(cols, schema=arrow_schema)
 
     return df.mapInArrow(run, out_schema)
+
+
+def version_at(arrival: Column, versions: list[tuple[int, int]]) -> Column:
+    """Highest of the (version, creation in microseconds) pairs that existed at ``arrival``, else the one created first."""
+    oldest = min(versions, key=lambda v: (v[1], -v[0]))[0]
+    known = [F.when(F.unix_micros(arrival) >= created, F.lit(version)) for version, created in versions]
+    return F.coalesce(F.array_max(F.array(*known)), F.lit(oldest))
+
+
+class ServedModels:
+    """The ready models of a registry, each loaded once, for rows that are scored by their time of arrival."""
+
+    def __init__(self, registry):
+        self.registry = registry
+        self.loaded: dict[int, NetworkModel] = {}
+
+    def score(self, df: DataFrame, keep: tuple[str, ...], features_col: str = "x") -> DataFrame:
+        """(keep, model_version, spam_probability, pred_label) by the newest model that was ready at ``arrival_ts``.
+
+        The registry is read anew at every call.  Rows from before the first
+        ready version use that one; rows without a vector are left out.
+        """
+        ready = self.registry.ready_versions()
+        if not ready:
+            raise LookupError("no ready model version is registered")
+        for version in ready.keys() - self.loaded.keys():
+            self.loaded[version] = self.registry.load(version)
+        rows = df.withColumn("_version", version_at(F.col("arrival_ts"), sorted(ready.items())))
+        return score_versions(rows, [self.loaded[v] for v in sorted(ready)], features_col, keep, "_version")

@@ -6,12 +6,12 @@ The registry of serving models is the pair of tables ``served_models`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.operators import monitoring
-from clickguard.operators.registry import ModelError, serving_registry
-from clickguard.operators.scoring import score_raw, score_versions, with_valid_features
+from clickguard.operators.registry import serving_registry
+from clickguard.operators.scoring import ServedModels, score_raw, with_valid_features
 from clickguard.plans.evaluation import scored_usable
 from clickguard.sources.csv_records import decode_messages
 from clickguard.sources.tables import visit_messages
@@ -37,27 +37,14 @@ def score_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 keep=("arrival_ts", "visit_time")))
 
 
-def version_at(arrival: Column, versions: list[tuple[int, int]]) -> Column:
-    """Highest of the (version, creation in microseconds) pairs that existed at ``arrival``, else the one created first."""
-    oldest = min(versions, key=lambda v: (v[1], -v[0]))[0]
-    known = [F.when(F.unix_micros(arrival) >= created, F.lit(version)) for version, created in versions]
-    return F.coalesce(F.array_max(F.array(*known)), F.lit(oldest))
-
-
 def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that repeat an earlier one, and whether both deliveries got the same prediction.
 
-    Each delivery is scored by the newest model that was ready when it
-    arrived, so a model change between two deliveries can part them.
+    Each delivery has the prediction of the stream that follows the registry,
+    so a model change between two deliveries can part them.
     """
-    registry = serving_registry(spark, data_dir)
-    ready = [tuple(r) for r in registry.versions().where("status = 'ready'").select(
-        "model_version", F.unix_micros("created_at")).distinct().collect()]
-    if not ready:
-        raise ModelError("no ready model version is registered")
-    rows = with_valid_features(_decoded(spark, data_dir)).select(
-        "msg_offset", version_at(F.col("arrival_ts"), ready).alias("version"), "x")
-    scored = score_versions(rows, [registry.load(v) for v, _ in ready], "x", keep=("msg_offset",), version_col="version")
+    scored = ServedModels(serving_registry(spark, data_dir)).score(
+        with_valid_features(_decoded(spark, data_dir)), ("msg_offset",))
     messages = visit_messages(spark, data_dir).select("msg_offset", F.sha2("value", 256).alias("digest"))
     return monitoring.redeliveries(messages.join(
         scored.select("msg_offset", F.col("pred_label").cast("string").alias("data")), "msg_offset", "left"))

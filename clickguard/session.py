@@ -159,6 +159,7 @@ def finish_once(spark: SparkSession, folder: str, write: Callable[[str], None])
     if not path_exists(spark, folder):
         parent, name = folder.rsplit("/", 1)
         attempt = f"{parent}/_{name}-{uuid.uuid4().hex[:12]}"
+        make_dirs(spark, parent)
         write(attempt)
         if not rename_path(spark, attempt, folder):
             raise RuntimeError(f"could not move {attempt} to {folder}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickguard.config import grid_thresholds
 from clickguard.operators import monitoring as op
+from clickguard.operators.scoring import version_at
 from clickguard.plans import monitoring, scoring
 from tests.conftest import sf_dir
 
@@ -79,7 +80,7 @@ def test_a_single_split_has_nothing_to_drift_from(spark):
 
 def test_model_of_a_message_is_the_newest_at_its_arrival(spark):
     versions = [(1, 2_000_000), (2, 1_000_000), (3, 5_000_000)]
-    got = spark.range(0, 7).select(monitoring.version_at(F.timestamp_seconds("id"), versions)).collect()
+    got = spark.range(0, 7).select(version_at(F.timestamp_seconds("id"), versions)).collect()
     assert [r[0] for r in got] == [2, 2, 2, 2, 2, 3, 3]
 
 
