@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickguard.llm import (
+    byte_pairs,
     decontaminate,
     host_reputation,
     maxscore,
@@ -16,6 +19,8 @@ from clickguard.llm import (
     ring_shards,
     simhash,
     toxicity,
+    vector_codes,
+    whitening,
 )
 from clickguard.sources.tables import table_path
 
@@ -97,11 +102,20 @@ def find_leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontaminate.find_benchmark_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
 
 
+def finite(vector: str):
+    """Whether a vector is there and has neither null nor non-finite components."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))), F.lit(False))
+
+
+def steps_of(vector: str, size: int):
+    """Components as whole steps of 1/size, rounded down."""
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * size))
+
+
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best inner products for every twentieth vector, over components in steps of 1/64."""
-    whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = read(spark, data_dir, "embeddings").select("vec_id", F.when(whole, F.transform(
-        "embedding", lambda x: F.floor(x.cast("double") * 64))).alias("terms"))
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id", F.when(finite("embedding"), steps_of("embedding", 64)).alias("terms"))
     return maxscore.search_top_k(vectors.where("vec_id % 20 = 0"), vectors)
 
 
@@ -117,3 +131,31 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     patterns = F.filter("spans", lambda s: s["kind"] < pii.TERM)
     return found.select("doc_id", *counts, F.sha2(pii.spans_text(patterns), 256).alias("base_sha256"),
                         pii.spans_text(F.col("spans")).alias("spans"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token ids of every document and the bytes that they decode to, as counts and digests."""
+    codec = byte_pairs.BytePairCodec(spark, ranks or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
+    encoded = codec.encode(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.transform("token_ids", lambda k: k.cast("string")), ","), 256).alias("ids_sha256"),
+        F.sha2(codec.decode(F.col("token_ids")), 256).alias("decoded_sha256"))
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte code of every embedding, its error, the error of its label, and the digest of the codebooks."""
+    vectors = read(spark, data_dir, "embeddings").where(finite("embedding")).select(
+        "vec_id", "label", steps_of("embedding", 1024).alias("x"))
+    coded, books = vector_codes.encode_vectors(vectors)
+    text = F.array_join(F.transform("code", lambda k: F.lower(F.lpad(F.hex(k), 2, "0"))), "")
+    by_label = coded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same_label"))).select(
+        "vec_id", text.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest components of every embedding, whitened, with what they explain."""
+    vectors = read(spark, data_dir, "embeddings").where(finite("embedding")).select(
+        "vec_id", steps_of("embedding", 256).alias("x"))
+    return whitening.whiten(vectors, components=4)
