@@ -130,6 +130,26 @@ def test_short_items_are_found_whichever_words_changed(spark):
     assert {(r.doc_id, r.item_id) for r in found} == expected
 
 
+def test_masks_leave_one_seed_whole_however_words_change():
+    """Every pattern of allowed changes of an item up to 24 words long; longer ones at random."""
+    pick = random.Random(9)
+    for n in range(2, 90):
+        (block, masks), starts = decontaminate.windows(n)
+        seeds = [{start + k + j for k in mask for j in range(block)} for start in starts for mask in masks]
+        assert max(map(max, seeds)) < n
+        changes = n // 5 if n > decontaminate.UNCHANGED_WORDS else 0
+        patterns = combinations(range(n), changes) if n < 25 else [pick.sample(range(n), changes) for _ in range(500)]
+        assert all(any(seed.isdisjoint(p) for seed in seeds) for p in patterns)
+
+
+def test_a_very_long_item_is_found(spark):
+    item = words(15_000, 310, 10**6).split()
+    texts = [" ".join(item), " ".join(item[7_003:7_040]), " ".join(item[100:120])]
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.first_word) for r in found} == {(0, 0), (1, -7_003)}
+
+
 def test_long_passages_of_an_item_are_leaks(spark):
     item = words(59, 300, 10**6).split()
     part = item[7:52]
