@@ -72,7 +72,7 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     found = [(start, 0, end) for start, end in _emails(text)]
     if _DIGIT.search(text):
         for m in _IP.finditer(text):
-            if all(len(part.lstrip("0")) < 4 and int(part) < 256 for part in m[0].split(".")):
+            if all(len(part) < 4 and int(part or 0) < 256 for part in (p.lstrip("0") for p in m[0].split("."))):
                 found.append((m.start(), 1, m.end()))
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")

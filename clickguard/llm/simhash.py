@@ -116,40 +116,55 @@ def block_masks(radius: int) -> list[int]:
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Group documents whose fingerprints are linked: (doc_id, fingerprint, component_id).
+def _signed(value: int) -> int:
+    return value - (value >> 63 << 64)
 
-    Fingerprints differing in at most ``max_bits`` bits are linked;
-    ``component_id`` is the smallest doc_id reachable over links.  Equal
-    fingerprints are collapsed first, so copies cost nothing further on.
-    """
-    prints = reusable(with_fingerprint(documents.select("doc_id", "text"), shingle_words).drop("text"))
+
+def _grouped(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """(doc_id, text_hash, fingerprint, root, component_id); ``root`` is the fingerprint that stands for a group."""
+    prints = reusable(with_fingerprint(documents.select(
+        "doc_id", "text", F.xxhash64("text").alias("text_hash")), shingle_words).drop("text"))
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
 
     @F.arrow_udf("array<struct<a: bigint, b: bigint>>")
     def links(shards: pa.Array) -> pa.Array:
-        out = []
-        for shard in shards.to_pylist():
-            ids = {s["fingerprint"] & (1 << 64) - 1: s["first_id"] for s in shard}
-            out.append([{"a": ids[a], "b": ids[b]} for a, b in spanning_links(list(ids), max_bits)])
-        return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
+        return pa.array([[{"a": _signed(a), "b": _signed(b)} for a, b in spanning_links(
+            [value & (1 << 64) - 1 for value in shard], max_bits)] for shard in shards.to_pylist()],
+            pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
 
     masks = F.array(*[F.struct(F.lit(k).alias("choice"), F.col("fingerprint").bitwiseAND(F.lit(m)).alias("kept"))
                       for k, m in enumerate(block_masks(max_bits))])
-    shards = (distinct.where("first_id is not null").select("fingerprint", "first_id", F.explode(masks).alias("shard"))
-              .groupBy("shard.choice", "shard.kept")
-              .agg(F.collect_list(F.struct("fingerprint", "first_id")).alias("members")).where(F.size("members") > 1))
+    shards = (distinct.select("fingerprint", F.explode(masks).alias("shard")).groupBy("shard.choice", "shard.kept")
+              .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
     edges = shards.select(F.explode(links("members")).alias("e")).select("e.a", "e.b")
+    # Fingerprints are the nodes, so that missing and repeated ids neither lose nor link anything.
     groups = connected_components(edges)
-    grouped = distinct.join(groups, distinct.first_id == groups.node, "left").select(
-        "fingerprint", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(grouped, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rooted = distinct.join(groups, distinct.fingerprint == groups.node, "left").select(
+        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return prints.join(rooted.join(lowest, "root").drop("first_id"), "fingerprint")
+
+
+def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
+    """Group documents whose fingerprints are linked: (doc_id, fingerprint, component_id), one row per document.
+
+    Fingerprints differing in at most ``max_bits`` bits are linked;
+    ``component_id`` is the smallest doc_id reachable over links, null where none
+    of them has one.  Equal fingerprints are collapsed first, so copies cost
+    nothing further on.
+    """
+    return _grouped(documents, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group, with all its columns.
+    """Keep one document of each group with all its columns, that with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.
+    Documents without a doc_id come last in their group; of several with the
+    same one, any stays.  Different texts stay even if they share a doc_id.
     """
-    kept = near_duplicate_groups(documents, shingle_words, max_bits).where("doc_id = component_id").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    grouped = _grouped(documents, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = grouped.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept")).select(
+        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
+    rows = documents.withColumn("_text_hash", F.xxhash64("text"))
+    return rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (F.col("_text_hash") == F.col("_kept_hash")),
+                     "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")

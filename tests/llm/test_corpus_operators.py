@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -80,6 +81,17 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
 
 
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    texts = [words(50, k) for k in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]),
+            (8, texts[4]), (None, texts[4]), (None, None), (9, "")]
+    found = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(tuple(r) for r in found) == Counter(
+        [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, "")])
+    groups = simhash.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.count() == len(rows)
+
+
 def test_repeated_passages_match_a_plain_scan(spark):
     shared = words(45, 5)
     texts = ODD + [f"{words(30, 6)} {shared} {words(30, 7)}", f"{words(9, 8)} {shared}", f"{shared} {shared}"]
@@ -177,6 +189,7 @@ def test_top_k_matches_all_scores_with_ties(spark):
 
 @pytest.mark.parametrize("text, expected", [
     ("mail a.b@c.example and x@y", [("a.b@c.example", "email")]),
+    ("0" * 5000 + ".1.1.1 and " + "9" * 5000 + ".1.1.1", [("0" * 5000 + ".1.1.1", "ip")]),
     ("from 10.0.0.255 or 10.0.0.256", [("10.0.0.255", "ip")]),
     ("card 4111 1111 1111 1111 not 4111 1111 1111 1112", [("4111 1111 1111 1111", "card")]),
     ("card 4111-1111-1111-1111.", [("4111-1111-1111-1111", "card")]),
