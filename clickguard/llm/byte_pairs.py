@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 WORD_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
                 r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 
-#: Words whose ids travel to the tasks, each of WORD_BYTES at most: about 70 MB.  Others are encoded where they stand.
-FREQUENT_WORDS = 1 << 20
+#: Words whose ids travel to the tasks, each of WORD_BYTES at most: some 30 MB.  Others are encoded where they stand.
+FREQUENT_WORDS = 1 << 19
 WORD_BYTES = 64
 
 #: A pair's rank and place are packed in one number, so that the least one is the leftmost of the lowest rank.
