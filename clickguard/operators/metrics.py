@@ -193,13 +193,8 @@ def class_balance(df: DataFrame, y: str = "y", classes: tuple[int, ...] = (0, 1)
     return one.select(*by, F.inline(rows))
 
 
-def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p: str = "p",
-                      ranges: int | None = None) -> DataFrame:
-    """Exact step-wise average precision per group; tied scores form one step.
-
-    AP = (1/P) * sum over distinct scores s (descending) of
-    pos(s) * pos(>= s) / rows(>= s); null when P = 0.
-    """
+def _running_counts(df: DataFrame, by: tuple[str, ...], y: str, p: str, ranges: int | None = None) -> DataFrame:
+    """Per distinct score ``_s``: ``pos`` and ``cnt`` of its rows, ``cum_pos`` and ``cum_cnt`` of those and all above."""
     yc = F.col(y)
     scores = (df.select(*by, F.col(p).alias("_s"), (yc == 1).cast("long").alias("_pos"))
                 .groupBy(*by, "_s").agg(F.sum("_pos").alias("pos"), F.count(F.lit(1)).alias("cnt")))
@@ -215,16 +210,36 @@ def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p:
     w = Window.partitionBy(*by, "_r").orderBy(F.col("_s").desc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     joined = scores.join(offsets, [*by, "_r"])
-    steps = joined.select(
-        *by, "pos",
+    return joined.select(
+        *by, "_s", "pos", "cnt",
         (F.col("pos_off") + F.sum("pos").over(w)).alias("cum_pos"),
         (F.col("cnt_off") + F.sum("cnt").over(w)).alias("cum_cnt"))
-    total = steps.groupBy(*by).agg(
+
+
+def average_precision(df: DataFrame, by: tuple[str, ...] = (), y: str = "y", p: str = "p",
+                      ranges: int | None = None) -> DataFrame:
+    """Exact step-wise average precision per group; tied scores form one step.
+
+    AP = (1/P) * sum over distinct scores s (descending) of
+    pos(s) * pos(>= s) / rows(>= s); null when P = 0.
+    """
+    total = _running_counts(df, by, y, p, ranges).groupBy(*by).agg(
         F.sum("pos").alias("P"),
         F.sum(F.col("pos").cast("double") * F.col("cum_pos") / F.col("cum_cnt")).alias("num"))
     return total.select(*by, _divnull(F.col("num"), F.col("P").cast("double")).alias("average_precision"))
 
 
+def lowest_threshold(df: DataFrame, min_precision: float, y: str = "y", p: str = "p",
+                     ranges: int | None = None) -> float | None:
+    """Smallest t, out of 0 and all scores, for which ``p > t`` has at least ``min_precision``; None without one."""
+    steps = _running_counts(df, (), y, p, ranges)
+    above, hits = F.col("cum_cnt") - F.col("cnt"), F.col("cum_pos") - F.col("pos")
+    found = steps.agg(F.min(F.when((above > 0) & (hits / above >= min_precision), F.col("_s"))).alias("t"),
+                      F.sum(F.when(F.col("_s") > 0, F.col("pos"))).alias("hits"),
+                      F.sum(F.when(F.col("_s") > 0, F.col("cnt"))).alias("above")).first()
+    return 0.0 if found.above and found.hits / found.above >= min_precision else found.t
+
+
 def one_vs_rest(df: DataFrame, y: str = "y", p: str = "p") -> DataFrame:
     """Two rows per input row: class 1 scored by p, class 0 by 1 - p."""
     yc, pc = F.col(y), F.col(p)

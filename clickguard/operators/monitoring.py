@@ -1,12 +1,13 @@
-"""Reports on scored messages and examples: who sends spam, what comes late or twice, which split drifted."""
+"""Reports on messages and examples: who sends spam and when, what comes late or twice, which data drifted."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickguard.config import GRID_SIZE
+from clickguard.config import CLIP_LIMIT, GRID_SIZE
 from clickguard.operators.metrics import grid_bucket
+from clickguard.operators.prepare import ScalerModel
 from clickguard.session import reusable
 
 _CLOCK = r" [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -54,6 +55,54 @@ def spam_accounts(scored: DataFrame) -> DataFrame:
         F.count_if((F.col("spam") > 0) & F.col("item_id").isNotNull()).alias("spam_items"))
 
 
+def spam_sessions(visits: DataFrame, gap_s: int = 3600) -> DataFrame:
+    """Runs of one account's visits, each at most ``gap_s`` seconds after the one before.
+
+    ``visits`` has ``digest`` (equal for redeliveries of one message, which
+    count once), ``user_id``, ``item_id`` and ``visit_s``, the visit time in
+    seconds.  Returns (user_id, session_start, session_end, spam_visits,
+    spam_items); missing items are not counted.
+
+    Visits within one stretch of ``gap_s`` seconds always belong together, so
+    they are summed by stretch first.  Only stretches are put in order, and
+    a very busy account is no burden to a single task.
+    """
+    stretch = F.floor(F.col("visit_s") / gap_s).alias("stretch")
+    by_item = reusable(visits.select("digest", "user_id", "item_id", "visit_s").distinct().groupBy(
+        "user_id", stretch, "item_id").agg(F.count("*").alias("n"), F.min("visit_s").alias("first"),
+                                           F.max("visit_s").alias("last")))
+    in_order = Window.partitionBy("user_id").orderBy("stretch")
+    stretches = by_item.groupBy("user_id", "stretch").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    pause = F.col("first") - F.lag("last").over(in_order)
+    starts = stretches.select("user_id", "stretch", F.when(F.coalesce(pause > gap_s, F.lit(True)), F.col("first")).alias(
+        "start")).select("user_id", "stretch", F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    return (by_item.join(starts, ["user_id", "stretch"])
+            .groupBy("user_id", "start", "item_id").agg(F.sum("n").alias("n"), F.max("last").alias("last"))
+            .groupBy("user_id", "start").agg(F.max("last").alias("last"), F.sum("n").alias("spam_visits"),
+                                             F.count("item_id").alias("spam_items"))
+            .select("user_id", F.timestamp_seconds("start").alias("session_start"),
+                    F.timestamp_seconds("last").alias("session_end"), "spam_visits", "spam_items"))
+
+
+def feature_drift(messages: DataFrame, scaler: ScalerModel, clip: float = CLIP_LIMIT) -> DataFrame:
+    """Per UTC day of arrival and feature: how far the messages lie from the training data.
+
+    ``messages`` has ``arrival_ts`` and the parsed vector ``x``, null for
+    messages that don't count.  ``shift`` is the distance of the means in
+    training deviations, ``clipped_share`` the share of values beyond
+    ``clip`` deviations, which the model only sees clamped.  At most one
+    row per task, day and feature is shuffled.
+    """
+    mean, scale = (F.array(*map(F.lit, values))[F.col("feature_index")] for values in (scaler.mean, scaler.scale))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("arrival_ts") / 86400).cast("int")).alias("arrival_date")
+    values = messages.select(day, F.posexplode("x").alias("feature_index", "value"))
+    daily = values.groupBy("arrival_date", "feature_index").agg(
+        F.count("*").alias("messages"), F.avg("value").alias("live_mean"),
+        F.avg((F.abs((F.col("value") - mean) / scale) > clip).cast("double")).alias("clipped_share"))
+    return daily.select("arrival_date", "feature_index", "messages", "live_mean",
+                        ((F.col("live_mean") - mean) / scale).alias("shift"), "clipped_share")
+
+
 def redeliveries(messages: DataFrame) -> DataFrame:
     """Messages that repeat an earlier one: (msg_offset, first_offset, data, first_data, agree).
 

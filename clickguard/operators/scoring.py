@@ -224,6 +224,43 @@ def score_versions(df: DataFrame, models: list[NetworkModel], features_col: str
     return df.mapInArrow(run, out_schema)
 
 
+def score_without_each(df: DataFrame, model: NetworkModel, features_col: str = "features",
+                       keep: tuple[str, ...] = ()) -> DataFrame:
+    """Score every row with all features, and once more without each of them.
+
+    A feature is left out by giving it the model's mean, so that its
+    standardised value is 0.  Emits the ``keep`` columns, ``feature_index``
+    (-1 for all features) and ``spam_probability``.  Rows whose vector is
+    null are left out.
+    """
+    if model.feature_mean is None:
+        raise ValueError("the model has no feature means to put in place of a feature")
+    ship_package(df.sparkSession)
+    handle, is_broadcast = _ship(df.sparkSession, model)
+    out_schema = T.StructType([df.schema[c] for c in keep] + [
+        T.StructField("feature_index", T.IntegerType()), T.StructField("spam_probability", T.DoubleType())])
+    arrow_schema = _arrow_schema(out_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m: NetworkModel = handle.value if is_broadcast else handle
+        for batch in batches:
+            rows = batch.filter(pc.is_valid(batch[features_col]))
+            n = rows.num_rows
+            if n == 0:
+                continue
+            x = m.prepare_input(rows[features_col].flatten().to_numpy(zero_copy_only=False).reshape(n, m.input_dim))
+            for i in range(-1, m.input_dim):
+                some = x.copy()
+                if i >= 0:
+                    some[:, i] = 0.0
+                p = spam_probability(forward(m.layers, some)[1])
+                yield pa.RecordBatch.from_arrays(
+                    [rows[c] for c in keep] + [pa.array(np.full(n, i, np.int32)), pa.array(p, pa.float64())],
+                    schema=arrow_schema)
+
+    return df.mapInArrow(run, out_schema)
+
+
 def version_at(arrival: Column, versions: list[tuple[int, int]]) -> Column:
     """Highest of the (version, creation in microseconds) pairs that existed at ``arrival``, else the one created first."""
     oldest = min(versions, key=lambda v: (v[1], -v[0]))[0]

@@ -170,7 +170,7 @@ EPOCH_METRIC_PANEL_SQL = _panel_sql("split = 'validation'", "'validation'")
 
 
 def scored_usable(spark: SparkSession, data_dir: str, version: int | None = None,
-                  split: str | None = "test", outputs: tuple[str, ...] = ("spam_probability",),
+                  split: str | tuple[str, ...] | None = "test", outputs: tuple[str, ...] = ("spam_probability",),
                   registry: ModelRegistry | None = None) -> DataFrame:
     """Usable visits with split, y and p from a registered model, by default of the registry in ``data_dir``.
 
@@ -183,7 +183,7 @@ def scored_usable(spark: SparkSession, data_dir: str, version: int | None = None
     # null values and are left out by the scorer.
     rows = ann.where(valid_label(F.col("label")))
     if split is not None:
-        rows = rows.where(F.col("split") == split)
+        rows = rows.where(F.col("split").isin(*([split] if isinstance(split, str) else split)))
     rows = rows.select("uuid", "split", F.col("label").alias("y"), "values")
     scored = score(rows, model, "values", outputs).drop("values")
     if "spam_probability" in outputs:

@@ -13,7 +13,8 @@ import pytest
 
 from clickguard.session import build_session
 
-TABLES = ("labelled_visits", "labelled_lines", "visit_messages", "model_versions", "model_layers")
+TABLES = ("labelled_visits", "labelled_lines", "visit_messages", "model_versions", "model_layers", "served_models",
+          "served_layers")
 
 
 def data_root() -> str:
