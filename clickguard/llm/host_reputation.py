@@ -94,17 +94,32 @@ def _prior_weight(groups: DataFrame) -> float:
     return (1 - alike) / alike
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], least_good: float = 0.5) -> DataFrame:
+def page_text(html: Column) -> Column:
+    """Readable text of a page: no scripts, styles, navigation, comments or tags; null stays null."""
+    # What is never closed reaches to the end, so that no place is searched more than once.
+    hidden = r"(?is)<(script|style|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    text = F.regexp_replace(F.regexp_replace(html, hidden, " "), "<[^<>]*>", " ")
+    for name, letter in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")):
+        text = F.replace(text, F.lit(name), F.lit(letter))
+    return text
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], outcome: str | None = None,
+               least_good: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block); columns of these names are replaced.
 
-    A rule decides where one fits.  Pages decided by a rule for a whole host
-    are the labelled outcomes; a rule for some paths says nothing about the
-    host's other pages.  Of the pages without a rule, those are blocked whose
-    host very likely has less than ``least_good`` good pages.
+    A rule decides where one fits.  Of the pages without a rule, those are
+    blocked whose host very likely has less than ``least_good`` good pages.
+    The column ``outcome`` says of each page whether it is good: 1, 0, or
+    null where nobody knows.  Without it, pages decided by a rule for a whole
+    host are the labelled outcomes; a rule for some paths says nothing about
+    the host's other pages.  Pages without a url, or without ``://`` in it,
+    have an empty host and share its reputation; an empty table stays empty.
     """
     rule, decided = matching_rule(rules)
     judged = with_url_parts(pages).withColumn("rule", rule).withColumn("verdict", decided)
-    good = F.when(F.col("rule").rlike("^[^/]*/?$"), (F.col("verdict") == "allow").cast("int"))
+    good = F.col(outcome) if outcome else F.when(
+        F.col("rule").rlike("^[^/]*/?$"), (F.col("verdict") == "allow").cast("int"))
     hosts = host_reputation(judged.select("host", good.alias("good"))).select(
         "host", F.when(F.col("high") < least_good, "block").otherwise("allow").alias("_by_host"))
     return judged.join(hosts, "host", "left").withColumn("verdict", F.coalesce("verdict", "_by_host")).select(

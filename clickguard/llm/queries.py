@@ -22,6 +22,7 @@ from clickguard.llm import (
     vector_codes,
     whitening,
 )
+from clickguard.session import reusable
 from clickguard.sources.tables import table_path
 
 
@@ -82,9 +83,18 @@ URL_RULES = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
 
 
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page by its url: by the longest rule that fits, else by its host's reputation."""
-    pages = read(spark, data_dir, "pages").select("page_id", "url")
-    return host_reputation.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+    """Allow or block every page by its url: by the longest rule that fits, else by its host's reputation.
+
+    A host's reputation comes from the quality of the texts on its pages.
+    """
+    weights = quality.fit_quality_classifier(read(spark, data_dir, "documents"), read(spark, data_dir, "labels").select(
+        "doc_id", F.col("quality").alias("label")))
+    text = host_reputation.page_text(F.col("html"))
+    scored = quality.score_quality(read(spark, data_dir, "pages").select("page_id", "url", text.alias("text")), weights)
+    # Saved, as the reputation of hosts and the verdicts both read it.
+    pages = reusable(scored.select("page_id", "url", F.when(F.trim("text") != "", (F.col("score") >= 0.5).cast("int")).alias(
+        "good")))
+    return host_reputation.judge_urls(pages, URL_RULES, "good").select("page_id", "host", "path", "rule", "verdict")
 
 
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:

@@ -66,7 +66,8 @@ def _blocks(documents: DataFrame, min_words: int) -> DataFrame:
                 "id": batch["id"].take(pa.array(row)), "start": pa.array((start - words.first[row]).astype(np.int32)),
                 "count": pa.array(count.astype(np.int32))})
 
-    return documents.mapInArrow(find, "anchor bigint, block bigint, id bigint, start int, count int")
+    id_type = documents.schema["id"].dataType.simpleString()
+    return documents.mapInArrow(find, f"anchor bigint, block bigint, id {id_type}, start int, count int")
 
 
 def _firsts(found: DataFrame, *keys: str) -> DataFrame:
@@ -82,7 +83,7 @@ def _later(found: DataFrame, firsts: DataFrame, *keys: str) -> DataFrame:
 def repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """Runs of passages that occur earlier: (id, start, count), one row per run.
 
-    ``documents`` has ``id`` and ``text``.  ``count`` passages of
+    ``documents`` has ``text`` and an ``id`` of its own for each text.  ``count`` passages of
     ``min_words`` words begin at word ``start`` and the words after it.
     Earlier means in a smaller id, or further ahead in the same document.
     """
@@ -129,12 +130,18 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
     ASCII white space.  Null and empty texts have no words and an empty
     ``kept``.  Passages are judged on the input, not on what is left of it.
     ``doc_id`` names a document: rows that repeat it and its text are one.
+    Different texts that share a doc_id, or have none, are documents of their
+    own, in an order that their contents decide; those without one come first.
     """
     ship_package(documents.sparkSession)
     # With a key that is never null, and no other column to carry, all joins below read one shuffle of the texts.
     no_id = F.lit(-(1 << 63))
     rest = [c for c in documents.columns if c not in ("doc_id", "kept", "n_words", "n_removed")]
-    keyed = documents.select(F.coalesce("doc_id", no_id).alias("_document"), *rest)
+    number, doc_id = F.coalesce("doc_id", no_id).alias("doc_id"), F.col("_document")
+    key = number
+    if not documents.groupBy(number).count().where("count > 1").isEmpty():
+        key, doc_id = F.struct(number, F.xxhash64("text").alias("text_hash")), F.col("_document.doc_id")
+    keyed = documents.select(key.alias("_document"), *rest)
     runs = repeated_passages(keyed.select(F.col("_document").alias("id"), "text"), min_words).groupBy("id").agg(
         F.collect_list(F.struct("start", "count")).alias("runs"))
 
@@ -162,4 +169,4 @@ def drop_repeated_passages(documents: DataFrame, min_words: int = 20) -> DataFra
 
     found = keyed.join(runs.withColumnRenamed("id", "_document"), "_document", "left")
     return found.withColumn("_kept", keep("text", "runs")).select(
-        F.nullif("_document", no_id).alias("doc_id"), *rest, "_kept.*")
+        F.nullif(doc_id, no_id).alias("doc_id"), *rest, "_kept.*")

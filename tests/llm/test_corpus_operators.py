@@ -108,6 +108,18 @@ def test_repeated_passages_match_a_plain_scan(spark):
         assert (found[i].kept, found[i].n_words, found[i].n_removed) == (left, len(w), len(covered))
 
 
+def test_repeats_among_documents_without_an_id_of_their_own(spark):
+    shared = words(45, 99)
+    texts = [f"{words(30, k)} {shared} {words(9 * k, k + 50)}" for k in range(6)]
+    rows = list(zip([None, None, 3, 3, 3, 4], texts, strict=True)) + [(3, texts[2]), (None, None), (3, ""), (None, "one")]
+    found = repeats.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.n_words) for r in found) == Counter((i, len((t or "").split())) for i, t in rows)
+    whole = [r for r in found if r.n_words > 1 and not r.n_removed]
+    assert len(whole) == 1 and whole[0].doc_id is None
+    assert all(r.n_removed == 45 for r in found if r.n_words > 1 and r != whole[0])
+    assert repeats.drop_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_shards_are_even_gapless_and_move_little(spark):
     rows = documents(spark, [str(i) for i in range(1003)])
     before, after = ({r.doc_id: r for r in ring_shards.assign_shards(rows, n).collect()} for n in (7, 8))
@@ -284,6 +296,24 @@ def test_rules_for_paths_say_nothing_about_the_rest_of_a_host(spark):
     assert (found[0], found[45]) == ("block", "allow")
 
 
+def test_hosts_with_bad_pages_are_blocked(spark):
+    rows = [(f"http://{host}.test/{k}", int(k % 10 < good)) for host, good in (("fine", 9), ("spam", 1)) for k in range(60)]
+    rows += [("http://fine.test/new", None), ("http://spam.test/new", None), ("http://spam.test/docs/", 0), (None, 1), ("x", None)]
+    pages = spark.createDataFrame([(*r, "old") for r in rows], "url string, good int, verdict string")
+    found = host_reputation.judge_urls(pages, [("spam.test", "/docs/", "allow")], "good").collect()
+    assert {(r.host, r.path == "/docs/", r.verdict) for r in found} == {
+        ("fine.test", False, "allow"), ("spam.test", False, "block"), ("spam.test", True, "allow"), ("", False, "allow")}
+    assert len(found) == len(rows)
+    assert host_reputation.judge_urls(pages.limit(0), [], "good").count() == 0
+
+
+def test_page_text_leaves_out_what_readers_do_not_see(spark):
+    html = ["<nav><a>Menu</a></nav><!-- ad --><script>x='</p>'</script><p>One &amp;lt; <b>two</b>", None, "", "a < b" * 50_000, "a<script>" * 50_000]
+    found = spark.createDataFrame([(h,) for h in html], "html string").select(host_reputation.page_text(F.col("html"))).collect()
+    assert " ".join(found[0][0].split()) == "One &lt; two"
+    assert found[1][0] is None and found[2][0] == "" and found[3][0] == html[3] and found[4][0] == "a "
+
+
 def test_sites_under_a_suffix_of_two_labels_are_told_apart(spark):
     outcomes = [(f"{h}.bad.co.uk", 0) for h in "abc"] * 20 + [(f"{h}.good.co.uk", 1) for h in "abc"] * 20
     rows = spark.createDataFrame([*outcomes, ("new.bad.co.uk", None), ("new.good.co.uk", None)], "host string, good int")
