@@ -49,8 +49,8 @@ visits AS (
 once AS (SELECT DISTINCT value, user_id, item_id, t FROM visits WHERE user_id IS NOT NULL AND abs(a - t) <= 72 * 3600),
 marked AS (SELECT *, coalesce(t - lag(t) OVER (PARTITION BY user_id ORDER BY t) > 3600, true)::INTEGER AS is_first FROM once),
 numbered AS (SELECT *, sum(is_first) OVER (PARTITION BY user_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS session FROM marked)
-SELECT user_id, to_timestamp(min(t)) AS session_start, to_timestamp(max(t)) AS session_end, count(*) AS spam_visits,
-       count(DISTINCT item_id) AS spam_items
+SELECT user_id, make_timestamp((min(t) * 1000000)::BIGINT) AS session_start,
+       make_timestamp((max(t) * 1000000)::BIGINT) AS session_end, count(*) AS spam_visits, count(DISTINCT item_id) AS spam_items
 FROM numbered GROUP BY user_id, session
 """
 

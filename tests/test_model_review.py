@@ -24,16 +24,12 @@ CASES = [
 ]
 
 
-def utc(rows):
-    return [tuple(v.timestamp() if hasattr(v, "timestamp") else v for v in row) for row in rows]
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize(("job", "sql"), CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, folder, job, sql):
     data = odd_dir() if folder == "odd" else sf_dir(folder)
     got = job(spark, data)
-    assert_same_rows(utc(spark_rows(got, got.columns)), utc(duck_rows(duck_for(data), sql, got.columns)))
+    assert_same_rows(spark_rows(got, got.columns), duck_rows(duck_for(data), sql, got.columns))
 
 
 def test_lowest_threshold_equals_trying_all(spark):
