@@ -34,6 +34,10 @@ TOLERANCE = 1e-13
 #: Filters after which the search gives up.
 MOST_FILTERS = 200
 
+#: Vector components that one task multiplies in a pass, 32 MB; a pass takes so little time per vector that smaller
+#: tasks would mostly wait to be started.
+NUMBERS_PER_TASK = 4_000_000
+
 
 @dataclass(frozen=True)
 class Components:
@@ -51,7 +55,10 @@ class Covariance:
     """Products with the covariance matrix of a table of distinct vectors ``x``."""
 
     def __init__(self, rows: DataFrame, n: int, sums: list[int]):
-        self.rows, self.n, self.size = rows, n, len(sums)
+        self.n, self.size = n, len(sums)
+        # The table may come in far more partitions than its size calls for, and every pass would go through them all.
+        self.cores = rows.sparkSession.sparkContext.defaultParallelism
+        self.rows = rows.coalesce(max(self.cores, -(-n * self.size // NUMBERS_PER_TASK)))
         # Whole part and rest of the mean, so that centring loses no digits.
         self.mean = np.array([s // n for s in sums], np.float64), np.array([s % n for s in sums], np.float64) / n
 
@@ -73,7 +80,7 @@ class Covariance:
 
         # As many numbers as the block has, however many tasks there are.
         parts = self.rows.mapInArrow(multiply, "at bigint, value double").groupBy("at").agg(F.sum("value").alias("value"))
-        found = parts.toArrow()
+        found = parts.coalesce(self.cores).toArrow()
         out = np.zeros(len(found))
         out[found["at"].to_numpy()] = found["value"].to_numpy()
         handle.unpersist()

@@ -171,6 +171,15 @@ def test_components_are_found_next_to_a_dominant_one():
         assert np.allclose(matrix @ directions, directions * values, atol=1e-12 * values[0])
 
 
+def test_a_pass_over_few_vectors_takes_few_tasks(spark):
+    """However many partitions the vectors come in, every core gets one task at most."""
+    rows = spark.createDataFrame([([i, 2 * i, i * i],) for i in range(50)], "x array<long>").repartition(90)
+    covariance = whitening.Covariance(rows, 50, [sum(r.x[k] for r in rows.collect()) for k in range(3)])
+    assert covariance.rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    x = np.array([[i, 2 * i, i * i] for i in range(50)])
+    assert np.allclose(covariance.times(np.eye(3)), np.cov(x.T, bias=True), rtol=1e-12)
+
+
 def test_vectors_without_spread_have_no_components(spark):
     same = spark.createDataFrame([(i, [1, 2, 3]) for i in range(5)], "vec_id long, x array<long>")
     assert whitening.whiten(same, 4).count() == 0
