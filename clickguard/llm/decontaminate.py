@@ -103,7 +103,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
     """
     items = reusable(benchmark.select("item_id", word_hashes("text").alias("words")).where(F.size("words") > 1))
     by_kind: dict[str, tuple] = {}
-    for (n,) in items.select(F.size("words")).distinct().collect():
+    # Sorted, so that one benchmark always gives the same plan, in whatever order its rows arrive.
+    for (n,) in sorted(items.select(F.size("words")).distinct().collect()):
         kind, starts = windows(n)
         by_kind.setdefault(str(kind), (kind, []))[1].append((n, starts.step))
     kinds = [kind for kind, _ in by_kind.values()] or [_TEN]

@@ -185,6 +185,23 @@ def test_long_passages_of_an_item_are_leaks(spark):
     assert {(r.doc_id, r.first_word, round(r.overlap * 59)) for r in found} == {(0, 13, 44), (1, 0, 45), (2, -14, 45)}
 
 
+def test_the_plan_does_not_depend_on_the_order_of_the_benchmark(spark, monkeypatch):
+    """Items of every kind, in two orders and numbers of partitions, give the documents' seeds in one order."""
+    seen, plain = [], decontaminate._with_seeds
+    monkeypatch.setattr(decontaminate, "_with_seeds", lambda rows, kinds: (
+        seen.append(kinds) if "doc_id" in rows.columns else None, plain(rows, kinds))[1])
+    items = [(n, words(n, 400 + n)) for n in (5, 9, 12, 3, 17, 40, 7)]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts, rows in ((1, items), (5, items[::-1]), (8, items)):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            decontaminate.find_benchmark_items(documents(spark, ODD[:6]), spark.createDataFrame(
+                rows, "item_id long, text string"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(seen) == 3 and seen[0] == seen[1] == seen[2]
+
+
 def test_top_k_matches_all_scores_with_ties(spark):
     rng = np.random.default_rng(0)
     vectors = rng.integers(-3, 4, (300, 8))
