@@ -66,6 +66,20 @@ def test_saves_within_an_epoch_resume_exactly_and_reports_stay_unique(spark):
     assert all(r[4] + r[5] == r[3] for r in reports[0])
 
 
+def test_a_round_reads_the_minibatches_of_its_own_window_alone(spark):
+    rows = [(str(i), i % 2, [float(i), -1.0]) for i in range(200)]
+    train = spark.createDataFrame(rows, "uuid string, label int, features array<double>")
+    fit = DenseClassifier(with_preset("compact", batch_size=10), sync_every_steps=4)
+    packed = fit._packed(fit._dealt_rows(train, 2), [5, 5], input_dim=2)
+    window = packed.where("window = 2")
+    assert all("/window=2/" in r[0] for r in window.select(F.input_file_name()).collect())
+    # One row per shard and step, which holds the shard's five rows of that mini-batch.
+    assert sorted((r.shard, r.step) for r in window.collect()) == [(s, k) for s in (0, 1) for k in range(8, 12)]
+    assert {len(r.features) for r in window.collect()} == {5 * 2 * 8}
+    seen = [x for r in packed.collect() for x in np.frombuffer(r.features).reshape(-1, 2)[:, 0]]
+    assert sorted(seen) == list(range(200))
+
+
 def test_jobs_that_publish_at_once_get_numbers_of_their_own(spark):
     data, root = sf_dir("sf0.001"), new_work_path(spark, "test-claims")
     model = ModelRegistry(spark, base_dir=data).load(3)
