@@ -49,6 +49,34 @@ def test_gradients_match_finite_differences(preset):
     assert np.allclose(flatten_grads(grads), _numeric_gradient(layers, x, y), atol=1e-6)
 
 
+def test_hidden_layers_may_compute_in_single_precision():
+    """The gradients stay those of double precision, also on raw input far from zero."""
+    rng = np.random.default_rng(4)
+    x = rng.normal(loc=1e9, size=(256, 75))
+    labels = rng.random(256) < 0.3
+    y = np.stack([~labels, labels], axis=1).astype(float)
+    double = initial_layers(75, PRESETS["deep"], 1, None, x.mean(0), x.std(0))
+    single = double[:1] + [Layer(l.weights.astype("float32"), l.bias.astype("float32"), l.activation) for l in double[1:]]
+    (loss, want, _), (near, got, _) = loss_and_gradients(double, x, y), loss_and_gradients(single, x, y)
+    assert near == pytest.approx(loss, rel=1e-5)
+    assert {w.dtype for w, _ in got[1:]} == {np.dtype("float32")}
+    for (w, b), (v, c) in zip(want, got):
+        assert np.abs(v - w).max() <= 1e-3 * np.abs(w).max() and np.abs(c - b).max() <= 1e-3 * np.abs(b).max()
+
+
+def test_deep_fit_is_the_same_under_any_partitioning_and_near_double_precision(spark):
+    rng = np.random.default_rng(6)
+    rows = [(str(i), i % 2, (rng.normal(size=5) + i % 2).tolist()) for i in range(600)]
+    train = spark.createDataFrame(rows, "uuid string, label int, features array<double>")
+
+    def fit(df, **changes):
+        preset = with_preset("deep", batch_size=100, **changes)
+        return flatten(DenseClassifier(preset, epochs=2, shards=2).fit(df, input_dim=5).model.layers)
+
+    assert np.allclose(fit(train), fit(train.repartition(7)), rtol=1e-6, atol=1e-12)
+    assert np.allclose(fit(train, keep_probs=None), fit(train, keep_probs=None, precision="float64"), atol=1e-3)
+
+
 def test_zero_target_adds_no_softmax_loss():
     layers = initial_layers(3, with_preset("compact", hidden_layers=(4,)), seed=2)
     x = np.ones((2, 3))
