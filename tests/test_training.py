@@ -300,6 +300,14 @@ def test_compact_quality_on_enough_data(spark):
     assert report[1]["pos"] + report[0]["pos"] <= report[1]["total"]
 
 
+@pytest.mark.slow
+def test_deep_quality_on_enough_data(spark):
+    """Class report APs of the deep preset clear the bar with 30,000+ rows."""
+    report = {r["class"]: r for r in tr.train_deep_model(spark, sf_dir("sf0.1")).collect()}
+    assert report[1]["ap"] >= 0.35
+    assert report[0]["ap"] >= 0.85
+
+
 def test_first_layer_scaling_standardises_initial_preactivations():
     rng = np.random.default_rng(5)
     x = rng.normal(loc=500.0, scale=1500.0, size=(4000, 6))
